@@ -107,7 +107,8 @@ def extended_ratio(num: Column | str, den: Column | str) -> Column:
     n, d = _col(num), _col(den)
     inf = F.lit(float("inf"))
     return (
-        F.when(d != 0, n / d)
+        F.when(n.isNull() | d.isNull(), F.lit(None).cast("double"))
+        .when(d != 0, n / d)
         .when(n > 0, inf)
         .when(n < 0, -inf)
     )

@@ -123,3 +123,25 @@ def expand_sums(body: str) -> str:
 def with_inputs(body: str) -> str:
     """Prefix a query body (which may start with its own WITH) with the shared CTEs."""
     return f"WITH {CLEANED_CTE},{ATTRIBUTED_CTE}\nSELECT * FROM (\n{expand_sums(body)}\n) result"
+
+
+INF = "CAST('inf' AS DOUBLE)"
+
+
+def ext_ratio_sql(n: str, d: str) -> str:
+    """n / d with x/0 = +-infinity and 0/0 (or a null side) = null."""
+    return (
+        f"(CASE WHEN ({n}) IS NULL OR ({d}) IS NULL THEN NULL WHEN ({d}) <> 0 THEN ({n}) / ({d}) "
+        f"WHEN ({n}) > 0 THEN {INF} WHEN ({n}) < 0 THEN -{INF} END)"
+    )
+
+
+def ext_mean_sql(x: str) -> str:
+    """Mean that keeps infinities: null without terms or with both signs of infinity."""
+    pinf = f"count(CASE WHEN {x} = {INF} THEN 1 END)"
+    ninf = f"count(CASE WHEN {x} = -{INF} THEN 1 END)"
+    return (
+        f"(CASE WHEN count({x}) = 0 OR ({pinf} > 0 AND {ninf} > 0) THEN NULL "
+        f"WHEN {pinf} > 0 THEN {INF} WHEN {ninf} > 0 THEN -{INF} "
+        f"ELSE sum(CASE WHEN isfinite({x}) THEN {x} END) / count({x}) END)"
+    )
