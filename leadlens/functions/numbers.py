@@ -89,6 +89,34 @@ def stable_avg(c: Column | str) -> Column:
     return stable_sum(c) / F.count(_col(c))
 
 
+def sum_parts(c: Column | str, prefix: str) -> list[Column]:
+    """Partial aggregates of `stable_sum` that can be merged again after a second grouping."""
+    x = _col(c)
+    big = F.abs(x) >= F.lit(EXACT_SUM_FROM)
+    return [
+        F.sum(F.when(~big, x)).alias(f"{prefix}_s"),
+        F.try_sum(F.when(big, x.try_cast("decimal(38,0)"))).alias(f"{prefix}_b"),
+        F.count(x).alias(f"{prefix}_n"),
+    ]
+
+
+def merge_sum_parts(prefix: str) -> list[Column]:
+    """Aggregates combining `sum_parts` columns of many rows."""
+    return [
+        F.sum(f"{prefix}_s").alias(f"{prefix}_s"),
+        F.try_sum(f"{prefix}_b").alias(f"{prefix}_b"),
+        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
+    ]
+
+
+def parts_total(prefix: str) -> Column:
+    """Final value of merged `sum_parts` columns (null when no values were summed)."""
+    return F.when(
+        F.col(f"{prefix}_n") > 0,
+        F.coalesce(F.col(f"{prefix}_s"), F.lit(0.0)) + F.coalesce(F.col(f"{prefix}_b").cast("double"), F.lit(0.0)),
+    )
+
+
 def finite_or_zero(c: Column | str) -> Column:
     """Null, NaN and +-infinity become 0; finite values are clipped."""
     x = _col(c)

@@ -55,11 +55,21 @@ def best_of(totals: DataFrame, keys: list[str], item: str, prefix: str = "best")
     )
 
 
-def summary_with_best(rows: DataFrame, totals: DataFrame, keys: list[str], item: str, prefix: str = "best") -> DataFrame:
-    """Overall leads / spend / cost per lead per key, joined with the best item of `totals`."""
+def summary_with_best(rows: DataFrame, totals: DataFrame, keys: list[str], item: str, prefix: str = "best",
+                      overall_keys: list[str] | None = None) -> DataFrame:
+    """Overall leads / spend / cost per lead of `rows` per `overall_keys` (default `keys`),
+    joined with the best item of `totals` per `keys`.
+
+    When `keys` extends `overall_keys` (e.g. partner and dimension), `totals`
+    must hold every wanted `keys` combination.
+    """
+    okeys = list(overall_keys or keys)
     overall = (
-        rows.groupBy(*keys)
+        rows.groupBy(*okeys)
         .agg(stable_sum("leads").alias("total_leads"), stable_sum("spend").alias("total_spend"))
         .withColumn("cost_per_lead", ratio_or_null("total_spend", "total_leads"))
     )
-    return overall.join(best_of(totals, keys, item, prefix), list(keys), "left")
+    best = best_of(totals, keys, item, prefix)
+    if okeys == list(keys):
+        return overall.join(best, okeys, "left")
+    return best.join(overall, okeys)

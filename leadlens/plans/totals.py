@@ -122,8 +122,8 @@ def dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per advertiser and dimension: totals, cost per lead and the best whole targeting list."""
     rows = cleaned_rows(spark, base_dir)
     combos = _combination_totals(rows)
-    # Each dimension's lists partition the rows, so overall totals are sums of list totals.
-    return totals.summary_with_best(combos, combos, ["partner", "dimension"], "combination").select(
+    return totals.summary_with_best(rows, combos, ["partner", "dimension"], "combination",
+                                    overall_keys=["partner"]).select(
         "partner", "dimension", "total_leads", "total_spend", "cost_per_lead",
         "best", "best_leads", "best_cost_per_lead", "best_goals",
     )
@@ -135,13 +135,12 @@ WITH c AS (
   FROM ({_COMBINATIONS}) x GROUP BY partner, dimension, combination),
 b AS (
   SELECT *, row_number() OVER (PARTITION BY partner, dimension ORDER BY leads DESC, combination) AS rn FROM c),
-t AS (
-  SELECT partner, dimension, exact_sum(leads) AS total_leads, exact_sum(spend) AS total_spend FROM c GROUP BY partner, dimension)
-SELECT t.partner, t.dimension, t.total_leads, t.total_spend,
+t AS (SELECT partner, exact_sum(leads) AS total_leads, exact_sum(spend) AS total_spend FROM cleaned GROUP BY partner)
+SELECT t.partner, b.dimension, t.total_leads, t.total_spend,
        CASE WHEN t.total_leads > 0 THEN t.total_spend / t.total_leads END AS cost_per_lead,
        b.combination AS best, b.leads AS best_leads,
        CASE WHEN b.leads > 0 THEN b.spend / b.leads END AS best_cost_per_lead, b.goals AS best_goals
-FROM t JOIN b ON t.partner = b.partner AND t.dimension = b.dimension AND b.rn = 1
+FROM t JOIN b ON t.partner = b.partner AND b.rn = 1
 """)
 
 
