@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.calendar import calendar_columns, harmonic_columns, harmonic_names
-from leadlens.functions.numbers import finite_or_zero
-from leadlens.operators import scoring, timeseries, totals
+from leadlens.operators import scoring, timeseries
 from leadlens.operators.sequence import last_rows
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import ext_mean_sql, ext_ratio_sql, with_inputs
@@ -284,14 +283,3 @@ SELECT partner, count(*) AS points, avg(abs(leads - m)) AS mae,
        avg(CASE WHEN leads >= greatest(0, m - 2 * s) AND leads <= m + 2 * s THEN 1.0 ELSE 0.0 END) AS coverage
 FROM f WHERE k = 30 GROUP BY partner
 """)
-
-
-def partner_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Headline metrics plus lead and spend trends made finite (null, NaN, infinity -> 0)."""
-    rows = cleaned_rows(spark, base_dir)
-    trends = timeseries.measure_trends(rows)
-    return totals.core_metrics(rows).join(trends, "partner").select(
-        "partner", "total_leads", "total_spend", "total_goals", "cost_per_lead", "conversion_rate",
-        finite_or_zero("leads_trend").alias("leads_trend"),
-        finite_or_zero("spend_trend").alias("spend_trend"),
-    )
