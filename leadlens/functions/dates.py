@@ -12,21 +12,31 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.text import strip_ws
 
-ISO_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
-US_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted shapes; the strict parser then rejects impossible days and times.
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+US_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+YEAR_ZERO_RE = r"^0000-|/0000$"
+# (shape, Spark datetime pattern), tried in order.
+DATE_FORMS = (
+    (ISO_DATE_RE, "yyyy-MM-dd"),
+    (ISO_TIME_RE, "yyyy-MM-dd HH:mm:ss"),
+    (US_RE, "M/d/yyyy"),
+)
 
 
 def parse_campaign_date(raw: Column | str) -> Column:
-    """Text -> DateType, null when the text is not one of the accepted forms or not a real day."""
+    """Text -> DateType, null when the text is not one of the accepted forms or not a real day.
+
+    One regex test per form guards a strict pattern parse (Spark resolves
+    datetime patterns strictly, so 2024-02-30, hour 24 and year 0 fail).
+    The expression stays small because the optimizer copies it into the
+    not-null filter that drops unreadable lines.
+    """
     s = strip_ws(raw)
-    iso = s.rlike(ISO_RE)
-    us = s.rlike(US_RE)
-    y = F.when(iso, F.regexp_extract(s, ISO_RE, 1)).when(us, F.regexp_extract(s, US_RE, 3))
-    m = F.when(iso, F.regexp_extract(s, ISO_RE, 2)).when(us, F.regexp_extract(s, US_RE, 1))
-    d = F.when(iso, F.regexp_extract(s, ISO_RE, 3)).when(us, F.regexp_extract(s, US_RE, 2))
-    # Rebuild a canonical yyyy-MM-dd text, parse it strictly and keep it only if
-    # it formats back to the same text, which rules out rolled-over days.
-    canon = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    parsed = F.try_to_date(canon, "yyyy-MM-dd")
-    ok = parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == canon) & (y != "0000")
-    return F.when(ok, parsed)
+    out = None
+    for shape, pattern in DATE_FORMS:
+        parsed = F.try_to_date(s, pattern)
+        out = F.when(s.rlike(shape), parsed) if out is None else out.when(s.rlike(shape), parsed)
+    # The pattern parser accepts year 0, which is no calendar year.
+    return F.when(~s.rlike(YEAR_ZERO_RE), out)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from leadlens.functions.dates import ISO_RE, US_RE
+from leadlens.functions.dates import ISO_DATE_RE, ISO_TIME_RE, US_RE
 from leadlens.functions.numbers import DECIMAL_RE, INFINITY_RE
 from leadlens.functions.text import WHITESPACE
 
@@ -51,15 +51,19 @@ def coerce_sql(c: str) -> str:
 
 def date_sql(c: str) -> str:
     s = _strip(c)
-    iso, us = _full(ISO_RE), _full(US_RE)
+    iso_d, iso_t, us = _full(ISO_DATE_RE), _full(ISO_TIME_RE), _full(US_RE)
     us_date = (
-        f"try_cast(regexp_extract({s}, '{us}', 3) || '-' || lpad(regexp_extract({s}, '{us}', 1), 2, '0')"
-        f" || '-' || lpad(regexp_extract({s}, '{us}', 2), 2, '0') AS DATE)"
+        f"try_cast(regexp_extract({s}, '([0-9]+)/([0-9]+)/([0-9]+)', 3) || '-' || "
+        f"lpad(regexp_extract({s}, '([0-9]+)/([0-9]+)/([0-9]+)', 1), 2, '0') || '-' || "
+        f"lpad(regexp_extract({s}, '([0-9]+)/([0-9]+)/([0-9]+)', 2), 2, '0') AS DATE)"
     )
+    valid_time = f"regexp_full_match(substr({s}, 12), '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"
     return (
-        f"(CASE WHEN regexp_full_match({s}, '{iso}') AND substr({s}, 1, 4) <> '0000' "
+        f"(CASE WHEN regexp_full_match({s}, '{iso_d}') AND substr({s}, 1, 4) <> '0000' "
+        f"THEN try_cast({s} AS DATE) "
+        f"WHEN regexp_full_match({s}, '{iso_t}') AND substr({s}, 1, 4) <> '0000' AND {valid_time} "
         f"THEN try_cast(substr({s}, 1, 10) AS DATE) "
-        f"WHEN regexp_full_match({s}, '{us}') AND regexp_extract({s}, '{us}', 3) <> '0000' THEN {us_date} END)"
+        f"WHEN regexp_full_match({s}, '{us}') AND right({s}, 4) <> '0000' THEN {us_date} END)"
     )
 
 

@@ -24,9 +24,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group is read by one task; cleaning is CPU-heavy per line, so such a
+    scan is spread before it. Large inputs already have far more splits than
+    cores and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """campaign_export: one row per landed export line, every value still text."""
-    return read_table(spark, base_dir, "campaign_export").select(*EXPORT_COLUMNS)
+    return spread(read_table(spark, base_dir, "campaign_export").select(*EXPORT_COLUMNS))
 
 
 def read_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
