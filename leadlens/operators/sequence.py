@@ -5,6 +5,9 @@ Trends, lags, rolling frames and backtests need each group's rows in order
 sends all of an advertiser's rows to one task, and one advertiser may hold a
 large share of all lines. Instead:
 
+Groups small enough for one task (see `HOT_ROWS`) simply use a window;
+the few larger ones are found with a partial count and handled as follows.
+
 1. `number_rows` splits each group into pieces of ``(date, line_id range)``,
    numbers rows inside each piece (bounded size), and adds the running row
    count of the preceding pieces, taken from a small per-piece table. The
@@ -33,9 +36,50 @@ SPLIT_SPAN = 1 << 20
 # Positions per window bucket.
 BUCKET_ROWS = 1 << 20
 
+# Groups with more rows than this take the split path; smaller groups fit one task.
+HOT_ROWS = 1 << 20
+# At most this many hot keys are collected and broadcast; beyond it every group takes the split path.
+MAX_HOT_GROUPS = 10_000
+
 SEQ = "_seq"
 
 
+def hot_group_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> tuple[DataFrame | None, bool]:
+    """(small DataFrame of keys with more than `hot_rows` rows, too_many).
+
+    Row counts per group are a partial aggregate. At most `MAX_HOT_GROUPS`
+    keys are ever brought back, so what is broadcast has a fixed bound;
+    `too_many` is true when there are more hot groups than that.
+    """
+    keys = list(keys)
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(*keys)
+    found = hot.limit(MAX_HOT_GROUPS + 1).collect()
+    if len(found) > MAX_HOT_GROUPS:
+        return None, True
+    if not found:
+        return None, False
+    return df.sparkSession.createDataFrame(found, hot.schema), False
+
+
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    plain: Callable[[DataFrame], DataFrame],
+    big: Callable[[DataFrame], DataFrame],
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Apply `plain` to groups of at most `hot_rows` rows and `big` to the larger ones."""
+    hot, too_many = hot_group_keys(df, keys, hot_rows)
+    if too_many:
+        return big(df)
+    if hot is None:
+        return plain(df)
+    flagged = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), list(keys), "left")
+    cold = flagged.filter(F.col("_hot").isNull()).select(*df.columns)
+    warm = flagged.filter(F.col("_hot")).select(*df.columns)
+    return plain(cold).unionByName(big(warm))
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,8 +110,10 @@ def number_rows(
         .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
+    # Piece tables grow with the data (up to one row per row for sparse groups):
+    # never broadcast them. The rows are already partitioned by the piece keys.
     return (
-        rows.join(pieces, piece)
+        rows.join(pieces.hint("merge"), piece)
         .withColumn(SEQ, (F.col("_off") + F.col("_r")).cast("long"))
         .drop("_piece", "_r", "_n", "_off")
     )
@@ -100,21 +146,89 @@ def with_lookback(
     split: str = "line_id",
     keep_seq: bool = False,
     bucket_rows: int = BUCKET_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Evaluate window columns that look back at most `lookback` rows within each group.
 
-    `columns(w)` receives ``Window.partitionBy(keys, bucket).orderBy(_seq)``
-    and returns named column expressions (lags, bounded row frames). The
-    result has the input columns plus those columns, one row per input row.
+    `columns(w)` receives an ordered window over one group (or one bucket of
+    a large group) and returns named column expressions (lags, bounded row
+    frames). The result has the input columns plus those columns, one row
+    per input row. Groups up to `hot_rows` rows use a plain window; larger
+    ones are numbered and cut into halo buckets.
     """
+    keys = list(keys)
     base = list(df.columns)
-    seq = number_rows(df, keys, order, split)
-    halo = halo_buckets(seq, lookback, bucket_rows)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(SEQ)
-    cols = columns(w)
-    out = halo.select(*base, SEQ, "_carry", *[c.alias(n) for n, c in cols.items()]).filter(~F.col("_carry"))
-    keep = [*base, *([SEQ] if keep_seq else []), *cols]
-    return out.select(*keep)
+    names: list[str] = []
+
+    def plain(part: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        cols = columns(w)
+        names[:] = list(cols)
+        seq = [F.row_number().over(w).cast("long").alias(SEQ)] if keep_seq else []
+        return part.select(*base, *seq, *[c.alias(n) for n, c in cols.items()])
+
+    def big(part: DataFrame) -> DataFrame:
+        seq = number_rows(part, keys, order, split)
+        halo = halo_buckets(seq, lookback, bucket_rows)
+        w = Window.partitionBy(*keys, "_bucket").orderBy(SEQ)
+        cols = columns(w)
+        out = halo.select(*base, SEQ, "_carry", *[c.alias(n) for n, c in cols.items()]).filter(~F.col("_carry"))
+        return out.select(*base, *([SEQ] if keep_seq else []), *cols)
+
+    return by_group_size(df, keys, plain, big, hot_rows)
+
+
+def _previous_split(df: DataFrame, keys: list[str], columns: Sequence[str], order: Sequence[str],
+                    split: str, split_span: int) -> DataFrame:
+    """prev_<c> for groups of any size: lag inside bounded pieces, piece boundaries from a piece table."""
+    piece = [*keys, order[0], "_piece"]
+    inner = list(order[1:]) or [split]
+    w = Window.partitionBy(*piece).orderBy(*inner)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = df.withColumn("_piece", F.floor(F.col(split) / F.lit(split_span))).select(
+        "*",
+        F.row_number().over(w).alias("_r"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        *[F.lag(c, 1).over(w).alias(f"_lag_{c}") for c in columns],
+    )
+    before = Window.partitionBy(*keys).orderBy(order[0], "_piece")
+    tails = rows.filter(F.col("_r") == F.col("_n")).select(
+        *piece, *[F.lag(c, 1).over(before).alias(f"_tail_{c}") for c in columns]
+    )
+    # Piece tables grow with the data: never broadcast them. The rows are
+    # already partitioned by the piece keys, so only the piece table moves.
+    out = rows.join(tails.hint("merge"), piece)
+    prev = [
+        F.when(F.col("_r") == 1, F.col(f"_tail_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in columns
+    ]
+    return out.select(*df.columns, *prev)
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str] = DEFAULT_ORDER,
+    split: str = "line_id",
+    split_span: int = SPLIT_SPAN,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Add prev_<c>, the value of `c` in the preceding row of the group, for each column.
+
+    Groups up to `hot_rows` rows use a plain window (one task holds at most
+    that many rows); larger groups are lagged inside bounded pieces, with the
+    first row of each piece taking the last value of the preceding piece.
+    """
+    keys = list(keys)
+
+    def plain(part: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return part.select(*df.columns, *[F.lag(c, 1).over(w).alias(f"prev_{c}") for c in columns])
+
+    def big(part: DataFrame) -> DataFrame:
+        return _previous_split(part, keys, columns, order, split, split_span)
+
+    return by_group_size(df, keys, plain, big, hot_rows)
 
 
 def last_rows(df: DataFrame, keys: Sequence[str], n: int, order: Sequence[str] = DEFAULT_ORDER,

@@ -18,6 +18,7 @@ from leadlens.functions.numbers import (
     extended_ratio,
     stable_avg,
 )
+from leadlens.operators import sequence
 from leadlens.operators.sequence import DEFAULT_ORDER, with_lookback
 
 MEASURES = ("leads", "spend", "goals")
@@ -33,10 +34,7 @@ def step_term(x: Column | str, prev: Column | str) -> Column:
 def with_previous(rows: DataFrame, keys: Sequence[str], measures=MEASURES, order=DEFAULT_ORDER,
                   split: str = "line_id") -> DataFrame:
     """Add prev_<m>, the value of the preceding row of the group, for each measure."""
-    return with_lookback(
-        rows, keys, lambda w: {f"prev_{m}": F.lag(m, 1).over(w) for m in measures},
-        lookback=1, order=order, split=split,
-    )
+    return sequence.with_previous(rows, keys, measures, order=order, split=split)
 
 
 def measure_trends(rows: DataFrame, keys: Sequence[str] = ("partner",), order=DEFAULT_ORDER,

@@ -1,17 +1,45 @@
-"""Inputs shared by the named jobs: cleaned rows and attributed rows of an input folder."""
+"""Inputs shared by the named jobs: cleaned rows and attributed rows of an input folder.
+
+Cleaning raw export text is the most expensive step of most jobs, so the
+cleaned rows are materialized once per version of the input: a table keyed
+by a fingerprint of the export (size, file count, modification time) is
+written on first use and read by every later job, as a load step followed
+by many reports. A changed export gets a new fingerprint and is cleaned again.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators.attribution import attribute_dimensions, entity_rows
 from leadlens.operators.cleaning import clean_lines
+from leadlens.sources.sinks import current_version_path, scoped, write_version
 from leadlens.sources.tables import read_export
 
+CLEANED_TABLE = "cleaned_export"
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest of a dataset's total size, file count and modification time."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    stamp = fs.getFileStatus(hpath).getModificationTime()
+    text = f"{path}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
 
 def cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned campaign rows of `<base_dir>/campaign_export.parquet`."""
-    return clean_lines(read_export(spark, base_dir))
+    """Cleaned campaign rows of `<base_dir>/campaign_export.parquet` (materialized per input version)."""
+    source = f"{base_dir.rstrip('/')}/campaign_export.parquet"
+    name = scoped(base_dir, f"{CLEANED_TABLE}/fp={input_fingerprint(spark, source)}")
+    path = current_version_path(spark, name)
+    if path is None:
+        path = write_version(clean_lines(read_export(spark, base_dir)), name)
+    return spark.read.parquet(path)
 
 
 def attributed_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,9 +122,8 @@ def ingest_campaign_export(spark: SparkSession, base_dir: str) -> DataFrame:
     new versions of both tables, replacing the earlier ones for readers.
     Returns one row: row_count and latest_date (yyyy-MM-dd).
     """
-    raw = read_export(spark, base_dir)
-    cleaning.require_columns(raw)
-    rows = cleaning.clean_lines(raw, keep=())
+    cleaning.require_columns(read_export(spark, base_dir))
+    rows = cleaned_rows(spark, base_dir).select(*cleaning.CLEAN_COLUMNS)
     campaign_path = write_version(rows, scoped(base_dir, CAMPAIGN_TABLE))
     campaign = spark.read.parquet(campaign_path)
     write_version(attribute_dimensions(campaign).select(*ATTRIBUTED_COLUMNS), scoped(base_dir, ATTRIBUTED_TABLE),

@@ -27,8 +27,8 @@ def rows(spark):
     return spark.createDataFrame(data, "g string, date date, line_id bigint, x double")
 
 
-@pytest.mark.parametrize("span,bucket", [(4, 5), (1 << 20, 1 << 20), (16, 32)])
-def test_number_rows_and_lookback_match_a_plain_window(rows, span, bucket):
+@pytest.mark.parametrize("span,bucket,hot", [(4, 5, 10), (1 << 20, 1 << 20, 10), (16, 32, 0), (4, 5, 1 << 20)])
+def test_number_rows_and_lookback_match_a_plain_window(rows, span, bucket, hot):
     w = Window.partitionBy("g").orderBy("date", "line_id")
     want = rows.select(
         "line_id", F.row_number().over(w).alias("seq"), F.lag("x", 3).over(w).alias("lag3"),
@@ -37,7 +37,7 @@ def test_number_rows_and_lookback_match_a_plain_window(rows, span, bucket):
     got = sequence.with_lookback(
         rows, ["g"],
         lambda w2: {"lag3": F.lag("x", 3).over(w2), "sum5": F.sum("x").over(w2.rowsBetween(-4, 0))},
-        lookback=4, keep_seq=True, bucket_rows=bucket,
+        lookback=4, keep_seq=True, bucket_rows=bucket, hot_rows=hot,
     )
     seq_only = sequence.number_rows(rows, ["g"], split_span=span)
     w_rows = {r.line_id: (r.seq, r.lag3, r.sum5) for r in want.collect()}
@@ -46,6 +46,14 @@ def test_number_rows_and_lookback_match_a_plain_window(rows, span, bucket):
     assert {r.line_id: r._seq for r in seq_only.collect()} == {k: v[0] for k, v in w_rows.items()}
 
 
+@pytest.mark.parametrize("span,hot", [(3, 10), (1 << 20, 10), (3, 0), (3, 1 << 20)])
+def test_with_previous_matches_lag(rows, span, hot):
+    w = Window.partitionBy("g").orderBy("date", "line_id")
+    want = {r.line_id: r.p for r in rows.select("line_id", F.lag("x", 1).over(w).alias("p")).collect()}
+    got = sequence.with_previous(rows, ["g"], ["x"], split_span=span, hot_rows=hot)
+    assert {r.line_id: r.prev_x for r in got.collect()} == want
+
+
 def test_last_rows(rows):
     got = sequence.last_rows(rows, ["g"], 2).collect()
     assert sorted((r.g, r.position) for r in got) == [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 2),
