@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.operators import periods, ranking, totals
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import with_inputs
+from leadlens.session import materialize
 from leadlens.sources.tables import read_report_requests
 
 PERIOD_DIMS = ("locations", "primary", "secondary")
@@ -117,7 +118,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY request_id, dimension ORDER BY c
 
 def period_dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: location, audience and ad summaries of the period with the record count."""
-    return _summaries(_period(spark, base_dir, (periods.COMBINATION, periods.AD)))
+    return _summaries(materialize(_period(spark, base_dir, (periods.COMBINATION, periods.AD))))
 
 
 PERIOD_DIMENSION_SUMMARY_SQL = with_inputs(_PERIOD_COMBOS + """
@@ -149,9 +150,10 @@ def partner_report(spark: SparkSession, base_dir: str) -> DataFrame:
     item = whole list, label), 'top_ads' (rank, item = ad) and 'summary'
     (one row per dimension: item = best list or ad with its figures in
     leads/spend/goals/cost_per_lead, totals in total_*; record_count).
-    All sections come from one scan and one pre-aggregation of the rows.
+    All sections come from one scan and one pre-aggregation of the rows,
+    computed once and checkpointed before the sections branch off.
     """
-    items = _period(spark, base_dir, periods.KINDS)
+    items = materialize(_period(spark, base_dir, periods.KINDS))
     cols = ["request_id", "section", "dimension", "rank", "item", "label", "leads", "spend", "goals",
             "cost_per_lead", "total_leads", "total_spend", "total_cost_per_lead", "record_count"]
     none_d, none_s, none_l = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("long")

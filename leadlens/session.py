@@ -66,3 +66,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Compute `df` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result feeds several branches of a job, so
+    that it is neither recomputed per branch nor lost with an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
