@@ -60,6 +60,7 @@ CASES = {
     "entity_trends": (entities.entity_trends, entities.ENTITY_TRENDS_SQL),
     "entity_anomalies": (entities.entity_anomalies, entities.ENTITY_ANOMALIES_SQL),
     "top_combinations_by_score": (entities.top_combinations_by_score, entities.TOP_COMBINATIONS_BY_SCORE_SQL),
+    "evaluate_combinations": (entities.evaluate_combinations, entities.EVALUATE_COMBINATIONS_SQL),
     "stream_ingest_campaign_export": (streams.stream_ingest_campaign_export, streams.STREAM_INGEST_CAMPAIGN_EXPORT_SQL),
     "stream_entity_totals": (streams.stream_entity_totals, totals.ENTITY_TOTALS_SQL),
     "stream_partner_day_totals": (streams.stream_partner_day_totals, streams.STREAM_PARTNER_DAY_TOTALS_SQL),
