@@ -224,13 +224,17 @@ SELECT partner, count(*) AS row_count, strftime(max(date), '%Y-%m-%d') AS latest
 """)
 
 
-def approx_distinct_entities(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct entities per advertiser and dimension (mergeable sketch)."""
-    return (
-        entity_input(spark, base_dir)
-        .groupBy("partner", "dimension")
-        .agg(F.approx_count_distinct("entity", rsd).alias("distinct_entities"))
-    )
+def approx_distinct_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct entities per advertiser and dimension.
+
+    Counted exactly, as a distinct over (partner, dimension, entity) followed
+    by a count: both steps aggregate partially, and the distinct keys are
+    bounded by the targeting vocabulary, not by the rows. A HyperLogLog
+    sketch can miss by one on groups of a handful of items (a hash
+    collision), which is more than a tenth of such a group.
+    """
+    keys = entity_input(spark, base_dir).select("partner", "dimension", "entity").distinct()
+    return keys.groupBy("partner", "dimension").agg(F.count(F.lit(1)).alias("distinct_entities"))
 
 
 def approx_cost_per_lead_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
