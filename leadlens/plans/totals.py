@@ -26,6 +26,21 @@ FROM entity_input GROUP BY partner, dimension, entity
 """)
 
 
+def entity_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals per attributed location, audience and ad: the series behind per-item charts."""
+    return totals.grouped_totals(entity_input(spark, base_dir), ["partner", "dimension", "entity", "date"]).select(
+        "partner", "dimension", "entity", "date", "row_count", "leads", "spend", "goals", "cost_per_lead"
+    )
+
+
+ENTITY_DAILY_TOTALS_SQL = with_inputs("""
+SELECT partner, dimension, entity, date, count(*) AS row_count, exact_sum(leads) AS leads, exact_sum(spend) AS spend,
+       exact_sum(goals) AS goals, CASE WHEN exact_sum(leads) > 0 THEN exact_sum(spend) / exact_sum(leads) END
+       AS cost_per_lead
+FROM entity_input GROUP BY partner, dimension, entity, date
+""")
+
+
 def top_entities(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The n locations, primary and secondary audiences with the most leads per advertiser."""
     t = entity_totals(spark, base_dir).filter(F.col("dimension").isin(*LIST_DIMS))

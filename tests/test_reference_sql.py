@@ -12,6 +12,7 @@ from leadlens.streaming import jobs as streams
 
 CASES = {
     "entity_totals": (totals.entity_totals, totals.ENTITY_TOTALS_SQL),
+    "entity_daily_totals": (totals.entity_daily_totals, totals.ENTITY_DAILY_TOTALS_SQL),
     "top_entities": (totals.top_entities, totals.TOP_ENTITIES_SQL),
     "top_ads": (totals.top_ads, totals.TOP_ADS_SQL),
     "combination_totals": (totals.combination_totals, totals.COMBINATION_TOTALS_SQL),
