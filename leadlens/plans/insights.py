@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import finite_or_zero
@@ -135,11 +135,12 @@ def partner_insights_batch(spark: SparkSession, base_dir: str, history: int = 30
     """
     rows = cleaned_rows(spark, base_dir)
     req = read_report_requests(spark, base_dir)
-    latest = req.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("partner").orderBy(F.col("requested_at").desc(), F.col("request_id").desc()))
-    ).filter(F.col("_rn") == 1)
+    # Latest request per advertiser as a partial aggregate (requests of one advertiser may be many).
+    latest = req.groupBy("partner").agg(
+        F.max_by("forecast_days", F.struct("requested_at", "request_id")).alias("forecast_days")
+    )
     partners = rows.select("partner").distinct()
-    horizon = partners.join(latest.select("partner", "forecast_days"), "partner", "left").select(
+    horizon = partners.join(latest, "partner", "left").select(
         F.col("partner").alias("request_id"), "partner", "forecast_days"
     )
     cols = ["partner", "section", "item", "step", "date", "value", "lower", "upper", "text"]

@@ -58,7 +58,7 @@ rolling_goal_rate = _rolling(("goal_rate_ma",))
 rolling_goal_rate.__doc__ = "Trailing mean of row-level goals per lead; 0 until full or when a frame row has no leads."
 
 
-def _rolling_sql(kind: str) -> str:
+def _rolling_exprs(kind: str) -> list[str]:
     parts = []
     for n in timeseries.ROLLING_WINDOWS:
         frame = f"(PARTITION BY partner ORDER BY date, line_id ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
@@ -73,7 +73,11 @@ def _rolling_sql(kind: str) -> str:
             parts.append(
                 f"CASE WHEN {full} AND count({r}) OVER {frame} = {n} THEN avg({r}) OVER {frame} ELSE 0 END AS {kind}_{n}"
             )
-    return with_inputs(f"SELECT line_id, partner, {', '.join(parts)} FROM cleaned")
+    return parts
+
+
+def _rolling_sql(kind: str) -> str:
+    return with_inputs(f"SELECT line_id, partner, {', '.join(_rolling_exprs(kind))} FROM cleaned")
 
 
 ROLLING_LEAD_MEAN_SQL = _rolling_sql("leads_ma")
@@ -100,12 +104,16 @@ def harmonic_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned_rows(spark, base_dir).select("line_id", *harmonic_columns())
 
 
-def _harmonic_sql() -> str:
+def _harmonic_exprs() -> list[str]:
     cols = []
     for name in harmonic_names():
         fn, p, h = name.split("_")
         cols.append(f"{fn}(2 * pi() * {h} * dayofyear(date) / {p}) AS {name}")
-    return with_inputs(f"SELECT line_id, {', '.join(cols)} FROM cleaned")
+    return cols
+
+
+def _harmonic_sql() -> str:
+    return with_inputs(f"SELECT line_id, {', '.join(_harmonic_exprs())} FROM cleaned")
 
 
 HARMONIC_FEATURES_SQL = _harmonic_sql()
@@ -131,6 +139,25 @@ def temporal_features(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _temporal_sql() -> str:
+    calendar = ("CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, "
+                "CAST(month(date) AS INTEGER) AS month, CAST(quarter(date) AS INTEGER) AS quarter, "
+                "CAST(year(date) AS INTEGER) AS year, "
+                "CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend")
+    rolling = [e for k in ("leads_ma", "leads_std", "cost_per_lead_ma", "goal_rate_ma") for e in _rolling_exprs(k)]
+    inner = ", ".join(["line_id", "partner", "date", "leads", "spend", "goals", calendar, *rolling, *_harmonic_exprs()])
+    ints = {"day", "day_of_week", "month", "quarter", "year", "is_weekend"}
+    outer = ", ".join(
+        c if c in ("line_id", "partner", "date") or c in ints
+        else f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END AS {c}"
+        for c in TEMPORAL_COLUMNS
+    )
+    return with_inputs(f"SELECT {outer} FROM (SELECT {inner} FROM cleaned) f")
+
+
+TEMPORAL_FEATURES_SQL = _temporal_sql()
+
+
 def detect_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Autocorrelation of leads at lags 7, 14 and 30 rows per advertiser, flagged above 0.3."""
     return timeseries.seasonality(cleaned_rows(spark, base_dir))

@@ -31,6 +31,7 @@ CASES = {
     "rolling_goal_rate": (series.rolling_goal_rate, series.ROLLING_GOAL_RATE_SQL),
     "calendar_features": (series.calendar_features, series.CALENDAR_FEATURES_SQL),
     "harmonic_features": (series.harmonic_features, series.HARMONIC_FEATURES_SQL),
+    "temporal_features": (series.temporal_features, series.TEMPORAL_FEATURES_SQL),
     "detect_seasonality": (series.detect_seasonality, series.DETECT_SEASONALITY_SQL),
     "recent_rows": (series.recent_rows, series.RECENT_ROWS_SQL),
     "best_weekdays": (series.best_weekdays, series.BEST_WEEKDAYS_SQL),
@@ -71,6 +72,7 @@ CASES = {
 PARTIAL = {
     "fit_member_forecasts": (forecasts.fit_member_forecasts, forecasts.FIT_MEMBER_FORECASTS_SQL, ["factors"]),
     "extract_insights": (insights.extract_insights, insights.EXTRACT_INSIGHTS_SQL, ["message"]),
+    "detect_anomalies": (series.detect_anomalies, series.DETECT_ANOMALIES_SQL, ["description"]),
 }
 
 FOLDERS = ("sf0.001", "odd")
