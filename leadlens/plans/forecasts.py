@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.operators import forecast
+from leadlens.operators import forecast, lead_model
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import with_inputs
 from leadlens.sources.sinks import scoped, write_version
 from leadlens.sources.tables import read_member_forecasts, read_model_weights, read_report_requests
 
 MEMBER_FORECASTS_TABLE = "member_forecasts"
+SEQUENCE_MEMBER_TABLE = "time_series_member"
 
 
 def forecast_mean_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,3 +157,15 @@ pattern AS (
        AND wd.dw = isodow(CAST(l.d + CAST(step AS INTEGER) AS DATE)))
 SELECT * FROM trend UNION ALL SELECT * FROM pattern
 """)
+
+
+def neural_lead_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the per-advertiser sequence model on the temporal features and forecast seven steps.
+
+    The result has the member-forecast shape (model 'time_series'), is
+    written as a new version of its table for blending, and is returned as
+    written.
+    """
+    members = lead_model.forecast(cleaned_rows(spark, base_dir))
+    path = write_version(members, scoped(base_dir, SEQUENCE_MEMBER_TABLE))
+    return spark.read.parquet(path)
