@@ -66,33 +66,55 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+# A period: advertiser and inclusive date range. Requests that share one are answered once.
+PERIOD_KEYS = ["_p_partner", "_p_start", "_p_end"]
+
+
+def request_periods(requests: DataFrame) -> DataFrame:
+    """Distinct periods of the valid requests."""
+    return valid_requests(requests).select(
+        F.col("partner").alias("_p_partner"), F.col("start_date").alias("_p_start"), F.col("end_date").alias("_p_end")
+    ).distinct()
+
+
+def attach_requests(per_period: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per-period results -> per-request results (request_id first, period keys dropped)."""
+    req = valid_requests(requests).select(
+        "request_id", F.col("partner").alias("_p_partner"), F.col("start_date").alias("_p_start"),
+        F.col("end_date").alias("_p_end"),
+    )
+    out = req.join(per_period, PERIOD_KEYS)
+    return out.select("request_id", *[c for c in per_period.columns if c not in PERIOD_KEYS])
+
+
 def period_items(days: DataFrame, requests: DataFrame) -> DataFrame:
-    """Totals per (request_id, kind, dimension, item) over the request's advertiser and period.
+    """Totals per (period, kind, dimension, item) over the period's advertiser and days.
 
-    Exact partner match (no trimming); unknown advertisers and empty periods give nothing.
+    Exact partner match (no trimming); unknown advertisers and empty periods
+    give nothing. Requests sharing a period are computed once.
     """
-    req = valid_requests(requests).withColumnRenamed("partner", "_rp")
-    cond = (F.col("_rp") == F.col("partner")) & F.col("date").between(F.col("start_date"), F.col("end_date"))
-    j = req.join(days, cond)
-    agg = j.groupBy("request_id", "kind", "dimension", "item").agg(
+    periods = request_periods(requests)
+    cond = (F.col("_p_partner") == F.col("partner")) & F.col("date").between(F.col("_p_start"), F.col("_p_end"))
+    j = periods.join(days, cond)
+    agg = j.groupBy(*PERIOD_KEYS, "kind", "dimension", "item").agg(
         F.sum("row_count").alias("row_count"), *[p for m in MEASURES for p in merge_sum_parts(m)]
     )
     parts = [f"{m}_{p}" for m in MEASURES for p in ("s", "b", "n")]
     return agg.select(
-        "request_id", "kind", "dimension", "item", "row_count", *[parts_total(m).alias(m) for m in MEASURES], *parts
+        *PERIOD_KEYS, "kind", "dimension", "item", "row_count", *[parts_total(m).alias(m) for m in MEASURES], *parts
     ).withColumn("cost_per_lead", ratio_or_null("spend", "leads"))
 
 
 def period_overall(items: DataFrame) -> DataFrame:
-    """Per request: row count and exact leads / spend totals of the period's rows.
+    """Per period: row count and exact leads / spend totals of the period's rows.
 
     Every row has exactly one 'locations' list, so that dimension's whole-list
     totals partition the rows.
     """
     loc = items.filter((F.col("kind") == COMBINATION) & (F.col("dimension") == "locations"))
-    agg = loc.groupBy("request_id").agg(
+    agg = loc.groupBy(*PERIOD_KEYS).agg(
         F.sum("row_count").alias("row_count"), *merge_sum_parts("leads"), *merge_sum_parts("spend")
     )
     return agg.select(
-        "request_id", "row_count", parts_total("leads").alias("total_leads"), parts_total("spend").alias("total_spend")
+        *PERIOD_KEYS, "row_count", parts_total("leads").alias("total_leads"), parts_total("spend").alias("total_spend")
     ).withColumn("cost_per_lead", ratio_or_null("total_spend", "total_leads"))

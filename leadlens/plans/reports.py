@@ -14,47 +14,53 @@ from leadlens.sources.tables import read_report_requests
 PERIOD_DIMS = ("locations", "primary", "secondary")
 
 
+PK = periods.PERIOD_KEYS
+
+
 def _period(spark: SparkSession, base_dir: str, kinds) -> DataFrame:
     rows = cleaned_rows(spark, base_dir)
     return periods.period_items(periods.day_items(rows, kinds), read_report_requests(spark, base_dir))
 
 
+def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_report_requests(spark, base_dir)
+
+
 def _top_entities(items: DataFrame, n: int = 10) -> DataFrame:
     t = items.filter(F.col("kind") == periods.ENTITY).withColumnRenamed("item", "entity")
-    return ranking.rank_by_leads(t, ["request_id", "dimension"], "entity", n).select(
-        "request_id", "dimension", "rank", "entity", "leads", "spend", "goals", "cost_per_lead"
+    return ranking.rank_by_leads(t, [*PK, "dimension"], "entity", n).select(
+        *PK, "dimension", "rank", "entity", "leads", "spend", "goals", "cost_per_lead"
     )
 
 
 def _top_ads(items: DataFrame, n: int = 10) -> DataFrame:
     t = items.filter((F.col("kind") == periods.AD) & (F.col("item") != "")).withColumnRenamed("item", "ad")
-    return ranking.rank_by_leads(t, ["request_id"], "ad", n).select(
-        "request_id", "rank", "ad", "leads", "spend", "goals", "cost_per_lead"
-    )
+    return ranking.rank_by_leads(t, PK, "ad", n).select(*PK, "rank", "ad", "leads", "spend", "goals", "cost_per_lead")
 
 
 def _combinations(items: DataFrame) -> DataFrame:
     t = items.filter(F.col("kind") == periods.COMBINATION).withColumnRenamed("item", "combination")
-    return ranking.numbered_labels(t, ["request_id", "dimension"]).select(
-        "request_id", "dimension", "combination", "idx", "label", "leads", "spend", "goals", "cost_per_lead"
+    return ranking.numbered_labels(t, [*PK, "dimension"]).select(
+        *PK, "dimension", "combination", "idx", "label", "leads", "spend", "goals", "cost_per_lead"
     )
 
 
 def _summaries(items: DataFrame) -> DataFrame:
     combos = items.filter(F.col("kind") == periods.COMBINATION).withColumnRenamed("item", "key")
     ads = items.filter((F.col("kind") == periods.AD) & (F.col("item") != "")).withColumnRenamed("item", "key")
-    best = totals.best_of(combos.unionByName(ads), ["request_id", "dimension"], "key")
+    best = totals.best_of(combos.unionByName(ads), [*PK, "dimension"], "key")
     overall = periods.period_overall(items)
     dims = overall.select("*", F.explode(F.array(*[F.lit(d) for d in (*PERIOD_DIMS, "ad")])).alias("dimension"))
-    return dims.join(best, ["request_id", "dimension"], "left").select(
-        "request_id", "dimension", "row_count", "total_leads", "total_spend", "cost_per_lead",
+    return dims.join(best, [*PK, "dimension"], "left").select(
+        *PK, "dimension", "row_count", "total_leads", "total_spend", "cost_per_lead",
         "best", "best_leads", "best_cost_per_lead", "best_goals",
     )
 
 
 def period_top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: top ten locations, primary and secondary audiences of the period by leads."""
-    return _top_entities(_period(spark, base_dir, (periods.ENTITY,)))
+    per_period = _top_entities(_period(spark, base_dir, (periods.ENTITY,)))
+    return periods.attach_requests(per_period, _requests(spark, base_dir))
 
 
 _REQ = """
@@ -76,7 +82,8 @@ WHERE rank <= 10
 
 def period_top_ads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: top ten ads of the period by leads (blank ads left out)."""
-    return _top_ads(_period(spark, base_dir, (periods.AD,)))
+    per_period = _top_ads(_period(spark, base_dir, (periods.AD,)))
+    return periods.attach_requests(per_period, _requests(spark, base_dir))
 
 
 PERIOD_TOP_ADS_SQL = with_inputs(_REQ + """
@@ -92,7 +99,8 @@ WHERE rank <= 10
 
 def period_combination_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: totals per whole targeting list of the period, numbered and labelled."""
-    return _combinations(_period(spark, base_dir, (periods.COMBINATION,)))
+    per_period = _combinations(_period(spark, base_dir, (periods.COMBINATION,)))
+    return periods.attach_requests(per_period, _requests(spark, base_dir))
 
 
 _PERIOD_COMBOS = _REQ + """
@@ -118,7 +126,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY request_id, dimension ORDER BY c
 
 def period_dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: location, audience and ad summaries of the period with the record count."""
-    return _summaries(materialize(_period(spark, base_dir, (periods.COMBINATION, periods.AD))))
+    per_period = _summaries(materialize(_period(spark, base_dir, (periods.COMBINATION, periods.AD))))
+    return periods.attach_requests(per_period, _requests(spark, base_dir))
 
 
 PERIOD_DIMENSION_SUMMARY_SQL = with_inputs(_PERIOD_COMBOS + """
@@ -154,32 +163,33 @@ def partner_report(spark: SparkSession, base_dir: str) -> DataFrame:
     computed once and checkpointed before the sections branch off.
     """
     items = materialize(_period(spark, base_dir, periods.KINDS))
-    cols = ["request_id", "section", "dimension", "rank", "item", "label", "leads", "spend", "goals",
+    cols = [*PK, "section", "dimension", "rank", "item", "label", "leads", "spend", "goals",
             "cost_per_lead", "total_leads", "total_spend", "total_cost_per_lead", "record_count"]
     none_d, none_s, none_l = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("long")
     top_e = _top_entities(items).select(
-        "request_id", F.lit("top_entities").alias("section"), "dimension", "rank", F.col("entity").alias("item"),
+        *PK, F.lit("top_entities").alias("section"), "dimension", "rank", F.col("entity").alias("item"),
         none_s.alias("label"), "leads", "spend", "goals", "cost_per_lead",
         none_d.alias("total_leads"), none_d.alias("total_spend"), none_d.alias("total_cost_per_lead"),
         none_l.alias("record_count"),
     )
     combos = _combinations(items).select(
-        "request_id", F.lit("combinations").alias("section"), "dimension", F.col("idx").alias("rank"),
+        *PK, F.lit("combinations").alias("section"), "dimension", F.col("idx").alias("rank"),
         F.col("combination").alias("item"), "label", "leads", "spend", "goals", "cost_per_lead",
         none_d.alias("total_leads"), none_d.alias("total_spend"), none_d.alias("total_cost_per_lead"),
         none_l.alias("record_count"),
     )
     ads = _top_ads(items).select(
-        "request_id", F.lit("top_ads").alias("section"), F.lit("ad").alias("dimension"), "rank",
+        *PK, F.lit("top_ads").alias("section"), F.lit("ad").alias("dimension"), "rank",
         F.col("ad").alias("item"), none_s.alias("label"), "leads", "spend", "goals", "cost_per_lead",
         none_d.alias("total_leads"), none_d.alias("total_spend"), none_d.alias("total_cost_per_lead"),
         none_l.alias("record_count"),
     )
     summary = _summaries(items).select(
-        "request_id", F.lit("summary").alias("section"), "dimension", F.lit(None).cast("int").alias("rank"),
+        *PK, F.lit("summary").alias("section"), "dimension", F.lit(None).cast("int").alias("rank"),
         F.col("best").alias("item"), none_s.alias("label"), F.col("best_leads").alias("leads"),
         none_d.alias("spend"), F.col("best_goals").alias("goals"), F.col("best_cost_per_lead").alias("cost_per_lead"),
         "total_leads", "total_spend", F.col("cost_per_lead").alias("total_cost_per_lead"),
         F.col("row_count").alias("record_count"),
     )
-    return top_e.unionByName(combos).unionByName(ads).unionByName(summary).select(*cols)
+    per_period = top_e.unionByName(combos).unionByName(ads).unionByName(summary).select(*cols)
+    return periods.attach_requests(per_period, _requests(spark, base_dir))
