@@ -10,7 +10,7 @@ from leadlens.operators import forecast, insights, scoring, timeseries, totals
 from leadlens.operators.sequence import last_rows
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import with_inputs
-from leadlens.plans.series import _trend_body
+from leadlens.plans.series import trend_sql_body
 from leadlens.sources.tables import read_report_requests
 
 
@@ -43,7 +43,7 @@ core AS (
 _SAFE = "(CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN 0 ELSE greatest(least({x}, 1e30), -1e30) END)"
 
 PARTNER_OVERVIEW_SQL = with_inputs(f"""
-WITH {_CORE}, tr AS ({_trend_body('cleaned', 'partner', 'WINDOW w AS (PARTITION BY partner ORDER BY date, line_id)')})
+WITH {_CORE}, tr AS ({trend_sql_body('cleaned', 'partner', 'WINDOW w AS (PARTITION BY partner ORDER BY date, line_id)')})
 SELECT core.*, {_SAFE.format(x='tr.leads_trend')} AS leads_trend, {_SAFE.format(x='tr.spend_trend')} AS spend_trend
 FROM core JOIN tr USING (partner)
 """)
@@ -173,7 +173,7 @@ def partner_insights_batch(spark: SparkSession, base_dir: str, history: int = 30
 
 # Messages are free text, so this reference leaves them out.
 EXTRACT_INSIGHTS_SQL = with_inputs(f"""
-WITH {_CORE}, tr AS ({_trend_body('cleaned', 'partner', 'WINDOW w AS (PARTITION BY partner ORDER BY date, line_id)')})
+WITH {_CORE}, tr AS ({trend_sql_body('cleaned', 'partner', 'WINDOW w AS (PARTITION BY partner ORDER BY date, line_id)')})
 SELECT partner, kind, value, direction FROM (
   SELECT partner, 'lead_trend' AS kind, leads_trend AS value,
          CASE WHEN leads_trend > 0 THEN 'increasing' ELSE 'decreasing' END AS direction

@@ -23,7 +23,7 @@ def measure_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.measure_trends(cleaned_rows(spark, base_dir))
 
 
-def _trend_body(source: str, keys: str, window: str) -> str:
+def trend_sql_body(source: str, keys: str, window: str) -> str:
     lags = ", ".join(f"{m}, lag({m}) OVER w AS p_{m}" for m in ("leads", "spend", "goals"))
     steps = ", ".join(f"{ext_ratio_sql(m, 'p_' + m)} - 1 AS s_{m}" for m in ("leads", "spend", "goals"))
     means = ", ".join(f"100 * {ext_mean_sql('s_' + m)} AS {m}_trend" for m in ("leads", "spend", "goals"))
@@ -34,7 +34,7 @@ GROUP BY {keys}
 """
 
 
-MEASURE_TRENDS_SQL = with_inputs(_trend_body("cleaned", "partner", W_PARTNER))
+MEASURE_TRENDS_SQL = with_inputs(trend_sql_body("cleaned", "partner", W_PARTNER))
 
 
 def rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,7 +245,7 @@ def strength_score(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _score_body(source: str, keys: str, order: str, extra: str = "") -> str:
+def score_sql_body(source: str, keys: str, order: str, extra: str = "") -> str:
     inf = "CAST('inf' AS DOUBLE)"
     step = f"{ext_ratio_sql('leads', 'pl')} - 1"
     comps = f"""
@@ -276,7 +276,7 @@ FROM c
 
 STRENGTH_SCORE_SQL = with_inputs(
     "SELECT partner, lead_volume, cost_efficiency, goal_rate, consistency, growth, score FROM ("
-    + _score_body("cleaned", "partner", "date, line_id") + ") s"
+    + score_sql_body("cleaned", "partner", "date, line_id") + ") s"
 )
 
 
