@@ -17,9 +17,6 @@ EXPORT_TEXT_COLUMNS = (
 )
 EXPORT_COLUMNS = ("line_id", "export_file", "exported_at", "line_no", *EXPORT_TEXT_COLUMNS)
 
-FORECAST_MODELS = ("time_series", "trend", "pattern")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
