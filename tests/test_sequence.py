@@ -58,3 +58,18 @@ def test_last_rows(rows):
     got = sequence.last_rows(rows, ["g"], 2).collect()
     assert sorted((r.g, r.position) for r in got) == [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 2),
                                                       ("hot", 1), ("hot", 2)]
+
+
+@pytest.mark.parametrize("hot", [0, 5, 1 << 20])
+def test_numbered_labels_any_group_size(spark, hot):
+    from leadlens.operators.ranking import numbered_labels
+
+    # Made-up list texts: one large group and a few small ones.
+    items = [("big", f"list {i:04d}") for i in range(300)] + [("small", t) for t in ("b", "a", "Long location name here")]
+    df = spark.createDataFrame(items, "g string, combination string")
+    got = {(r.g, r.combination): (r.idx, r.label) for r in numbered_labels(df, ["g"], hot_rows=hot).collect()}
+    for g in ("big", "small"):
+        texts = sorted(t for gg, t in items if gg == g)
+        for i, t in enumerate(texts):
+            short = t if len(t) <= 15 else t[:15] + "..."
+            assert got[(g, t)] == (i, f"{i}. {short}")
