@@ -93,8 +93,17 @@ def period_items(days: DataFrame, requests: DataFrame) -> DataFrame:
     Exact partner match (no trimming); unknown advertisers and empty periods
     give nothing. Requests sharing a period are computed once.
     """
-    periods = request_periods(requests)
-    cond = (F.col("_p_partner") == F.col("partner")) & F.col("date").between(F.col("_p_start"), F.col("_p_end"))
+    # Range join bucketed by month: a day row falls in exactly one month, a period is repeated
+    # for each month it spans, so the equi-join keys spread a busy advertiser over its months.
+    periods = request_periods(requests).filter(F.col("_p_start") <= F.col("_p_end"))
+    months = F.sequence(F.trunc("_p_start", "month"), F.trunc("_p_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    periods = periods.withColumn("_month", F.explode(months))
+    days = days.withColumn("_month", F.trunc("date", "month"))
+    cond = (
+        (F.col("_p_partner") == F.col("partner"))
+        & (periods["_month"] == days["_month"])
+        & F.col("date").between(F.col("_p_start"), F.col("_p_end"))
+    )
     j = periods.join(days, cond)
     agg = j.groupBy(*PERIOD_KEYS, "kind", "dimension", "item").agg(
         F.sum("row_count").alias("row_count"), *[p for m in MEASURES for p in merge_sum_parts(m)]
