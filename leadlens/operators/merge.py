@@ -19,8 +19,13 @@ def merge_campaign_days(existing: DataFrame | None, incoming: DataFrame) -> Data
     cleaned values. The winning file per (partner, date) is a partial
     aggregate joined back on the day; adaptive execution splits hot days.
     """
-    rows = incoming if existing is None else existing.unionByName(incoming.select(*existing.columns))
-    rows = rows.dropDuplicates(["line_id"])
+    if existing is None:
+        rows = incoming
+    else:
+        # A line delivered again replaces its stored copy, so reapplying a file changes nothing
+        # and a re-cleaned line takes its new values.
+        kept = existing.join(incoming.select("line_id"), "line_id", "left_anti")
+        rows = kept.unionByName(incoming.select(*existing.columns))
     latest = rows.groupBy("partner", "date").agg(F.max(F.struct("exported_at", "export_file")).alias("_w"))
     return (
         rows.join(latest, ["partner", "date"])

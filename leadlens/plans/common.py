@@ -4,15 +4,19 @@ Cleaning raw export text is the most expensive step of most jobs, so the
 cleaned rows are materialized once per version of the input: a table keyed
 by a fingerprint of the export (size, file count, modification time) is
 written on first use and read by every later job, as a load step followed
-by many reports. A changed export gets a new fingerprint and is cleaned again.
+by many reports. A changed export, or changed cleaning code, gets a new key
+and is cleaned again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.functions import dates, numbers, text
+from leadlens.operators import cleaning
 from leadlens.operators.attribution import entity_rows
 from leadlens.operators.cleaning import clean_lines
 from leadlens.sources.sinks import current_version_path, scoped, write_version
@@ -20,6 +24,11 @@ from leadlens.sources.tables import read_export
 
 CLEANED_TABLE = "cleaned_export"
 
+# Digest of the cleaning rules' source: rows cleaned by other rules are never reused.
+CLEANING_CODE = hashlib.sha1(
+    "".join(inspect.getsource(m) for m in (text, numbers, dates, cleaning)).encode("utf-8")
+).hexdigest()[:10]
+
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Short digest of a dataset's total size, file count and modification time."""
@@ -35,7 +44,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 def cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned campaign rows of `<base_dir>/campaign_export.parquet` (materialized per input version)."""
     source = f"{base_dir.rstrip('/')}/campaign_export.parquet"
-    name = scoped(base_dir, f"{CLEANED_TABLE}/fp={input_fingerprint(spark, source)}")
+    name = scoped(base_dir, f"{CLEANED_TABLE}/fp={input_fingerprint(spark, source)}-{CLEANING_CODE}")
     path = current_version_path(spark, name)
     if path is None:
         path = write_version(clean_lines(read_export(spark, base_dir)), name)
