@@ -168,3 +168,23 @@ def neural_lead_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     members = lead_model.forecast(cleaned_rows(spark, base_dir))
     path = write_version(members, scoped(base_dir, SEQUENCE_MEMBER_TABLE))
     return spark.read.parquet(path)
+
+
+def fitted_members(rows: DataFrame) -> DataFrame:
+    """Trend, weekday-pattern and sequence-model members fitted from cleaned rows."""
+    return (
+        forecast.trend_members(rows)
+        .unionByName(forecast.pattern_members(rows))
+        .unionByName(lead_model.forecast(rows))
+    )
+
+
+def ensemble_lead_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-step ensemble forecast per advertiser from members fitted on the export itself.
+
+    The trend, weekday-pattern and sequence-model members are fitted from the
+    cleaned rows, blended with the stored model weights (initial weights
+    where none are stored) and given 95% intervals from their mean variance.
+    """
+    members = fitted_members(cleaned_rows(spark, base_dir))
+    return forecast.intervals(forecast.blend(members, read_model_weights(spark, base_dir)))

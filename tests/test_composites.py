@@ -93,3 +93,17 @@ def test_recommendations_and_formats(spark, sf_dir):
         o = overview[r.partner]
         assert r.total_spend == f"₹{o.total_spend:,.2f}" and r.total_leads == f"{o.total_leads:,.0f}"
         assert r.conversion_rate == f"{o.conversion_rate:.1f}%" and r.leads_trend == f"{o.leads_trend:+.1f}%"
+
+
+def test_ensemble_blends_the_fitted_members(spark, sf_dir):
+    from leadlens.operators import forecast
+    from leadlens.sources.tables import read_model_weights
+
+    members = forecasts.fitted_members(cleaned_rows(spark, sf_dir))
+    assert {r.model for r in members.select("model").distinct().collect()} == {"trend", "pattern", "time_series"}
+    want = forecast.intervals(forecast.blend(members, read_model_weights(spark, sf_dir)))
+    got = forecasts.ensemble_lead_forecast(spark, sf_dir)
+    cols = ["partner", "step", "leads", "leads_lower", "leads_upper", "spend", "goals"]
+    assert row_diff(rows_of(got, cols), rows_of(want, cols)) is None
+    # Lower bounds are floored at 0 (a falling trend may forecast below it); upper bounds never are.
+    assert got.filter("leads_lower < 0 OR leads_upper < leads").count() == 0
