@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.operators import forecast, lead_model
+from leadlens.operators.sequence import last_rows
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import with_inputs
 from leadlens.sources.sinks import scoped, write_version
@@ -188,3 +190,17 @@ def ensemble_lead_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     members = fitted_members(cleaned_rows(spark, base_dir))
     return forecast.intervals(forecast.blend(members, read_model_weights(spark, base_dir)))
+
+
+def holdout_member_weights(spark: SparkSession, base_dir: str, holdout: int = 7) -> DataFrame:
+    """Ensemble weights from a held-out check: members fitted without each advertiser's last
+    `holdout` rows are scored against those rows (oldest held-out row = step 1).
+
+    Returns partner, model, error and weight, as `inverse_error_weights` does.
+    """
+    rows = cleaned_rows(spark, base_dir)
+    held = forecast.recent_actuals(rows.select("partner", "date", "line_id", "leads", "spend", "goals"), holdout)
+    held_ids = last_rows(rows.select("partner", "date", "line_id"), ["partner"], holdout).select("line_id")
+    training = rows.join(held_ids, "line_id", "left_anti")
+    members = fitted_members(training).filter(F.col("step") <= holdout)
+    return forecast.inverse_error_weights(members, held).select("partner", "model", "error", "weight")

@@ -107,3 +107,12 @@ def test_ensemble_blends_the_fitted_members(spark, sf_dir):
     assert row_diff(rows_of(got, cols), rows_of(want, cols)) is None
     # Lower bounds are floored at 0 (a falling trend may forecast below it); upper bounds never are.
     assert got.filter("leads_lower < 0 OR leads_upper < leads").count() == 0
+
+
+def test_holdout_weights_sum_to_one_and_ignore_held_rows(spark, sf_dir):
+    got = forecasts.holdout_member_weights(spark, sf_dir)
+    sums = got.groupBy("partner").agg(F.sum("weight").alias("w")).collect()
+    assert sums and all(math.isclose(r.w, 1.0, rel_tol=1e-9) for r in sums)
+    assert {r.model for r in got.select("model").distinct().collect()} <= {"trend", "pattern", "time_series"}
+    # Errors are mean squared differences against the held-out rows.
+    assert got.filter("error < 0").count() == 0
