@@ -43,6 +43,11 @@ MAX_HOT_GROUPS = 10_000
 
 SEQ = "_seq"
 
+# Hot keys found per plan of the key columns. The answer only chooses between two paths that
+# return the same rows, so a stale entry can cost balance but never change a result.
+_HOT_MEMO: dict = {}
+_HOT_MEMO_SIZE = 256
+
 
 def hot_group_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> tuple[DataFrame | None, bool]:
     """(small DataFrame of keys with more than `hot_rows` rows, too_many).
@@ -52,13 +57,20 @@ def hot_group_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS)
     `too_many` is true when there are more hot groups than that.
     """
     keys = list(keys)
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(*keys)
-    found = hot.limit(MAX_HOT_GROUPS + 1).collect()
+    key_plan = df.select(*keys)
+    memo_key = (key_plan.semanticHash(), tuple(keys), hot_rows)
+    if memo_key not in _HOT_MEMO:
+        hot = key_plan.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
+        found = hot.select(*keys).limit(MAX_HOT_GROUPS + 1).collect()
+        if len(_HOT_MEMO) >= _HOT_MEMO_SIZE:
+            _HOT_MEMO.pop(next(iter(_HOT_MEMO)))
+        _HOT_MEMO[memo_key] = (found, key_plan.schema)
+    found, schema = _HOT_MEMO[memo_key]
     if len(found) > MAX_HOT_GROUPS:
         return None, True
     if not found:
         return None, False
-    return df.sparkSession.createDataFrame(found, hot.schema), False
+    return df.sparkSession.createDataFrame(found, schema), False
 
 
 def by_group_size(
