@@ -23,7 +23,7 @@ from leadlens.llm.quality_votes import with_stats
 THRESHOLD = 0.3
 #: Weight of the diagonal in each covariance, and a floor for its variances.
 SHRINKAGE = 0.1
-LEAST_VARIANCE = 0.05
+LEAST_VARIANCE = 0.5
 #: Every fifth document, by a checksum of its id, is held out from training.
 FOLDS = 5
 _STATS = "_quality"
