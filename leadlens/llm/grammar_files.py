@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.common import read_documents, stored
 from leadlens.llm.tokenizing import slices, word_encoder
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 #: A pair becomes a rule when a block holds it at least this often.
 LEAST_REPEATS = 24
 ROUNDS = 5
@@ -102,43 +102,30 @@ def decode_range(rules: np.ndarray, expands: np.ndarray, seq: np.ndarray, first_
     return expand(seq[a:b], rules, first_symbol)[start - skipped:stop - skipped]
 
 
-def _tokenise(path: str, end_id: int):
+def _write_blocks(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                ids, lengths = encoder.encode(part.column("text"))
-                ends = np.cumsum(lengths)
-                ids = np.insert(ids, ends, np.uint32(end_id)).astype(np.uint32)
-                bounds = np.concatenate(([0], ends + np.arange(1, len(ends) + 1))) * 4
-                binary = pa.Array.from_buffers(pa.large_binary(), len(ends), [
-                    None, pa.py_buffer(bounds.astype(np.int64).tobytes()), pa.py_buffer(ids.tobytes())])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), binary.cast(pa.binary())], ["doc_id", "ids"])
-    return run
-
-
-def _write_blocks(first_symbol: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, block, start = TaskContext.get().partitionId(), 0, 0
+        encoder, shard, block, start = word_encoder(path), TaskContext.get().partitionId(), 0, 0
+        first_symbol = encoder.vocab_size
         docs: list[int | None] = []
-        texts: list[np.ndarray] = []
-        held = 0
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
-            rules, expands, seq = compress(np.concatenate(texts), first_symbol)
+            rules, expands, seq = compress(np.concatenate([ids for ids, _ in held]), first_symbol)
             row = {"shard": shard, "block": block, "shard_start": start, "first_symbol": first_symbol, "doc_ids": docs,
-                   "lengths": [len(t) for t in texts], "rules": rules.tobytes(), "expands": expands.tobytes(),
+                   "lengths": np.concatenate([n for _, n in held]), "rules": rules.tobytes(),
+                   "expands": expands.tobytes(),
                    "symbols": (seq.astype(np.uint16) if first_symbol < 1 << 16 else seq).tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCK)
 
         for batch in batches:
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                docs.append(doc)
-                texts.append(np.frombuffer(ids.as_buffer(), np.uint32).copy())
-                held += len(texts[-1])
-                if held >= BLOCK_IDS:
+            for part in slices(batch, "text"):
+                ids, lengths = encoder.encode(part.column("text"))
+                held.append((np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1))
+                docs.extend(part.column("doc_id").to_pylist())
+                if sum(len(ids) for ids, _ in held) >= BLOCK_IDS:
                     yield flush()
-                    block, start, held, docs, texts = block + 1, start + held, 0, [], []
+                    block, start = block + 1, start + sum(len(ids) for ids, _ in held)
+                    docs, held = [], []
         if docs:
             yield flush()
     return run
@@ -152,14 +139,10 @@ _ARROW_BLOCK = pa.schema([
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Encode, order and compress the documents; returns the written blocks, read back."""
-    from tokenizers import Tokenizer
-
-    first_symbol = Tokenizer.from_file(tokenizer).get_vocab_size(with_added_tokens=True)
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).mapInArrow(
-        _tokenise(tokenizer, end_id), "doc_id long, ids binary")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = ids.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.crc32("ids"))
-    return stored(ordered.mapInArrow(_write_blocks(first_symbol), BLOCK_SCHEMA), "token-blocks")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    return stored(ordered.mapInArrow(_write_blocks(tokenizer, end_id), BLOCK_SCHEMA), "token-blocks")
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -185,17 +185,50 @@ def accepted_patterns(counts: dict[int, int]) -> list[int]:
     return [code for code, q in zip(patterns, p) if code >= 0 and q >= ACCEPT]
 
 
+def _pass_through(docs: DataFrame) -> tuple[DataFrame, list[str], str]:
+    """Columns under plain names, so that any input names can pass through Arrow; the text is called `text`."""
+    rows = docs.toDF(*["text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)])
+    keep = [c for c in rows.columns if c != "text"]
+    return rows, keep, "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in keep)
+
+
+def _accepted(spans: DataFrame) -> list[int]:
+    """Accepted vote patterns, from a column `found` of spans."""
+    counts = spans.select(F.explode("found.pattern").alias("p")).groupBy("p").count().collect()
+    return accepted_patterns({r["p"]: r["count"] for r in counts})
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """`docs` without its text, with `found`: all spans by start, strict ones with a negative pattern."""
-    keep = [f"c{i}" for i, c in enumerate(docs.columns) if c != "text"]
-    names = [c for c in docs.columns if c != "text"]
-    rows = docs.toDF(*["text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)])
-    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep)
-    found = stored(rows.mapInArrow(_find(keep), f"{schema}, found {SPAN_TYPE}"), "spans")
-    counts = found.select(F.explode("found.pattern").alias("p")).groupBy("p").count().collect()
-    accepted = F.array(*[F.lit(p) for p in accepted_patterns({r["p"]: r["count"] for r in counts})]).cast("array<int>")
+    rows, keep, schema = _pass_through(docs)
+    found = stored(rows.mapInArrow(_find(keep), f"{schema}found {SPAN_TYPE}"), "spans")
+    accepted = F.array(*[F.lit(p) for p in _accepted(found)]).cast("array<int>")
     chosen = F.filter("found", lambda s: (s["pattern"] < 0) | F.array_contains(accepted, s["pattern"]))
-    return found.withColumn("found", chosen).toDF(*names, "found")
+    return found.withColumn("found", chosen).toDF(*[c for c in docs.columns if c != "text"], "found")
+
+
+def _mask(accepted: frozenset[int]):
+    def clean(text: str | None) -> str | None:
+        out, free = [], 0
+        for start, kind, end, pattern in _spans(text) if text else ():
+            if (pattern < 0 or pattern in accepted) and end > free:
+                out += [text[free:start], f"[{KINDS[kind]}]"] if start >= free else []
+                free = end
+        return "".join(out) + text[free:] if out else text
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                at = part.schema.get_field_index("text")
+                yield part.set_column(at, "text", pa.array([clean(t) for t in part.column("text").to_pylist()], pa.string()))
+    return run
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """`docs` with every found span replaced by its kind in brackets; all else stays as it is."""
+    rows, _, _ = _pass_through(docs)
+    accepted = frozenset(_accepted(rows.select("text").mapInArrow(_find([]), f"found {SPAN_TYPE}")))
+    return rows.mapInArrow(_mask(accepted), rows.schema).toDF(*docs.columns)
 
 
 def span_text(spans: Column) -> Column:

@@ -164,9 +164,13 @@ def judge(stats: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    stats = with_stats(docs)
-    return stats.where(~base_failed() & (good_probability(stats) >= KEEP_AT)).select(*[docs[c] for c in docs.columns])
+    """The documents that pass, with their columns unchanged.
+
+    The statistics are stored beside the texts first: both the estimate and the
+    filter use them, and a filter on computed columns would compute them again.
+    """
+    stats = stored(with_stats(docs), "judged-documents")
+    return stats.where(~base_failed() & (good_probability(stats) >= KEEP_AT)).select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts remembered per worker process; the memo starts afresh beyond this.
-MEMO_PARTS = 1_000_000
-#: Characters of text cut into parts at a time.
+MEMO_PARTS = 800_000
+#: Characters of text cut into parts at a time, and parts sent to the library at a time.
 GROUP_CHARS = 1 << 21
+CALL_PARTS = 8192
 
 #: Unicode white space, as the tokenizers' patterns understand it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -35,6 +36,12 @@ def _load(path: str):
     return Tokenizer.from_str(text), json.loads(text)
 
 
+def _encoded(tokenizer, texts: list[str]):
+    """Encodings one after the other; they are large, so only some exist at a time."""
+    for i in range(0, len(texts), CALL_PARTS):
+        yield from tokenizer.encode_batch_fast(texts[i:i + CALL_PARTS], add_special_tokens=False)
+
+
 class TokenCounter:
     """Token counts of whole texts for a byte-level BPE tokenizer file."""
 
@@ -47,7 +54,7 @@ class TokenCounter:
         self.memo: dict[str, int] = {}
 
     def _lengths(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [len(e) for e in _encoded(self.tokenizer, texts)]
 
     def count(self, texts: list[str]) -> list[int]:
         out = [0] * len(texts)
@@ -93,14 +100,13 @@ class WordEncoder:
         self.memo: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32)
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype=np.uint32) for e in _encoded(self.tokenizer, texts)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text; null counts as empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.fill_null("")
         whole = pc.match_substring(texts, "<|") if self.by_word else pa.array(np.ones(len(texts), bool))
-        ids, lengths = self._by_words(pc.if_else(whole, pa.scalar("", pa.large_string()), texts))
+        ids, lengths = self._by_words(pc.if_else(whole, pa.scalar("", texts.type), texts))
         places = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         if len(places):
             extra = self._ids([texts[int(i)].as_py() for i in places])
@@ -142,7 +148,7 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 16 << 20):
+def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20):
     """Cut a batch so that each part holds about `most` bytes of `column` (one row at least)."""
     size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     part = np.cumsum(size) // most
