@@ -18,7 +18,7 @@ def in_cells(rows: DataFrame, key: str, row_id: str, size: str | None, limit: in
     A key whose rows add up to more than `limit` is cut into k parts, and cell
     (i, j) gets parts i and j, so every pair shares a cell and no task needs a
     whole hot group. Keys with a single row have no pairs and are dropped.
-    Adds `cell_i`, `cell_j` and `part`; rows come back sorted by cell.
+    Adds `cell_i`, `cell_j` and `part`.
     """
     amount = F.sum(F.col(size).cast("long")) if size else F.count(F.lit(1))
     totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), amount.alias("_amount")).where("_rows > 1")
@@ -27,8 +27,12 @@ def in_cells(rows: DataFrame, key: str, row_id: str, size: str | None, limit: in
     cut = cut.withColumn("part", F.pmod(F.xxhash64(row_id), F.col("_parts")).cast("int"))
     cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     cells = cut.withColumns({"cell_i": F.least("part", "_other"), "cell_j": F.greatest("part", "_other")})
-    return cells.drop("_parts", "_other").repartition(key, "cell_i", "cell_j").sortWithinPartitions(
-        key, "cell_i", "cell_j", row_id)
+    return cells.drop("_parts", "_other")
+
+
+def by_cell(cells: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Bring the rows of each cell together, in order; wide columns are best joined just before this."""
+    return cells.repartition(key, "cell_i", "cell_j").sortWithinPartitions(key, "cell_i", "cell_j", row_id)
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import read_documents, stored
-from leadlens.llm.groups import in_cells, runs
+from leadlens.llm.groups import by_cell, in_cells, runs
 from leadlens.llm.tokenizing import slices
 
 WIDTH = 50
@@ -215,7 +215,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     owned = places.select("doc_id", "at", "stretch", F.length("bytes").alias("n")).join(
         owners.select("stretch", "owner"), "stretch")
     whole = owned.where("doc_id > owner").select("doc_id", F.col("at").alias("a"), (F.col("at") + F.col("n")).alias("b"))
-    windows = in_cells(owners.withColumn("n", F.length("bytes")), "anchor", "stretch", "n", CELL_BYTES // 2).mapInArrow(
+    cells = in_cells(owners.withColumn("n", F.length("bytes")), "anchor", "stretch", "n", CELL_BYTES // 2)
+    windows = by_cell(cells, "anchor", "stretch").mapInArrow(
         _earlier, "stretch long, offset long").distinct()
     parts = owned.where("doc_id = owner").join(windows, "stretch").select(
         "doc_id", (F.col("at") + F.col("offset")).alias("a"), (F.col("at") + F.col("offset") + WIDTH).alias("b"))

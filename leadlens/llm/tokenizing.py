@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts remembered per worker process; the memo starts afresh beyond this.
-MEMO_PARTS = 800_000
+MEMO_PARTS = 400_000
 #: Characters of text cut into parts at a time, and parts sent to the library at a time.
 GROUP_CHARS = 1 << 21
 CALL_PARTS = 8192

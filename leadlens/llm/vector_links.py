@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import stored
-from leadlens.llm.groups import connected, in_cells, runs
+from leadlens.llm.groups import by_cell, connected, in_cells, runs
 
 COSINE = 0.95
 CAP_SIZE = 64
@@ -148,7 +148,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     threshold, halves = cap_plan(classes.count(), cosine)
     schema = "vector binary, a long, copies long, caps array<long>"
     held = classes.mapInArrow(_list_caps(threshold, halves), schema).withColumn("cap", F.explode("caps"))
-    found = stored(in_cells(held, "cap", "a", None, CELL_ROWS // 2).mapInArrow(
+    found = stored(by_cell(in_cells(held, "cap", "a", None, CELL_ROWS // 2), "cap", "a").mapInArrow(
         _link(cosine), "a long, b long, links long"), "vector-links")
     direct = found.groupBy("a").agg(F.sum("links").alias("links"))
     groups = connected(found).select(F.col("node").alias("a"), "component")
