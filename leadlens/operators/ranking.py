@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.text import short_label
 from leadlens.operators.sequence import HOT_ROWS, by_group_size
+from leadlens.session import materialize
 
 
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -36,7 +37,8 @@ def _dense_positions_by_range(df: DataFrame, keys: list[str], item: str) -> Data
     ranged = df.repartitionByRange(parts, *keys, item).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy(*keys, "_pid").orderBy(item)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = ranged.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(whole))
+    # Rows and offsets must see the same partition boundaries, which are sampled: compute the rows once.
+    rows = materialize(ranged.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(whole)))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = rows.filter(F.col("_r") == 1).select(*keys, "_pid", "_n").withColumn(
         "_off", F.coalesce(F.sum("_n").over(before), F.lit(0))

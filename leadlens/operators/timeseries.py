@@ -86,7 +86,7 @@ def seasonality(rows: DataFrame, keys: Sequence[str] = ("partner",), lags=SEASON
                 threshold: float = 0.3, order=DEFAULT_ORDER) -> DataFrame:
     """Pearson autocorrelation of leads at each row lag, and whether its magnitude exceeds `threshold`.
 
-    One row per (group, lag). Computed as covar_samp / (stddev_samp x stddev_samp)
+    One row per (group, lag), also where the history is too short for a pair. Computed as covar_samp / (stddev_samp x stddev_samp)
     over the complete pairs - mergeable aggregates, so no group is collected.
     Fewer than two pairs or a constant side gives a null correlation.
     """
@@ -99,10 +99,11 @@ def seasonality(rows: DataFrame, keys: Sequence[str] = ("partner",), lags=SEASON
     pairs = lagged.select(
         *keys,
         F.explode(F.array(*[
-            F.struct(F.lit(k).cast("int").alias("lag"), F.col("leads").alias("x"), F.col(f"lag_{k}").alias("y"))
+            F.struct(F.lit(k).cast("int").alias("lag"), F.when(F.col(f"lag_{k}").isNotNull(), F.col("leads")).alias("x"),
+                     F.col(f"lag_{k}").alias("y"))
             for k in lags
         ])).alias("p"),
-    ).select(*keys, "p.lag", "p.x", "p.y").filter(F.col("y").isNotNull())
+    ).select(*keys, "p.lag", "p.x", "p.y")
     stats = pairs.groupBy(*keys, "lag").agg(
         F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
     )

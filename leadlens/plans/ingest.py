@@ -11,7 +11,7 @@ from leadlens.operators.merge import merge_campaign_days
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import WS, coerce_sql, date_sql, measure_sql, text_sql, with_inputs
 from leadlens.sources.sinks import read_current, scoped, write_version
-from leadlens.sources.tables import read_export
+from leadlens.sources.tables import read_export, read_table
 
 CAMPAIGN_TABLE = "campaign"
 ATTRIBUTED_TABLE = "attributed"
@@ -122,7 +122,7 @@ def ingest_campaign_export(spark: SparkSession, base_dir: str) -> DataFrame:
     new versions of both tables, replacing the earlier ones for readers.
     Returns one row: row_count and latest_date (yyyy-MM-dd).
     """
-    cleaning.require_columns(read_export(spark, base_dir))
+    cleaning.require_columns(read_table(spark, base_dir, "campaign_export"))
     rows = cleaned_rows(spark, base_dir).select(*cleaning.CLEAN_COLUMNS)
     campaign_path = write_version(rows, scoped(base_dir, CAMPAIGN_TABLE))
     campaign = spark.read.parquet(campaign_path)

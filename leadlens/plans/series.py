@@ -168,9 +168,9 @@ WITH l AS (
   SELECT partner, leads, lag(leads, 7) OVER w AS l7, lag(leads, 14) OVER w AS l14, lag(leads, 30) OVER w AS l30
   FROM cleaned {W_PARTNER}),
 p AS (
-  SELECT partner, 7 AS lag, leads AS x, l7 AS y FROM l WHERE l7 IS NOT NULL
-  UNION ALL SELECT partner, 14, leads, l14 FROM l WHERE l14 IS NOT NULL
-  UNION ALL SELECT partner, 30, leads, l30 FROM l WHERE l30 IS NOT NULL),
+  SELECT partner, 7 AS lag, CASE WHEN l7 IS NOT NULL THEN leads END AS x, l7 AS y FROM l
+  UNION ALL SELECT partner, 14, CASE WHEN l14 IS NOT NULL THEN leads END, l14 FROM l
+  UNION ALL SELECT partner, 30, CASE WHEN l30 IS NOT NULL THEN leads END, l30 FROM l),
 c AS (
   SELECT partner, lag, CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
                             THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation

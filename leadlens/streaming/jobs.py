@@ -60,9 +60,13 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def export_stream(spark: SparkSession, export_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export lines as a stream; schema taken from the data's footer."""
+    """Export lines as a stream; schema taken from the data's footer.
+
+    Files count whatever their modification time: the source's default leaves
+    out files more than a week older than the newest one.
+    """
     schema = spark.read.parquet(export_path).select(*EXPORT_COLUMNS).schema
-    reader: DataStreamReader = spark.readStream.schema(schema)
+    reader: DataStreamReader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, export_path))
@@ -78,7 +82,8 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.parquet(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)
-    fs.rename(src, dst)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {staging} as {final}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
