@@ -162,6 +162,23 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] <= want[i] for i in range(300)) and got[901]["component_id"] == 901
 
 
+def test_linked_sets_match_brute_force():
+    rng = np.random.default_rng(1)
+    bases = rng.integers(0, 1 << 62, (4, 120)).astype(np.uint64)
+    sets = []
+    for i in range(150):
+        one = bases[i % 4].copy()
+        changed = rng.integers(0, 30)
+        one[:changed] = rng.integers(0, 1 << 62, changed)
+        sets.append(np.unique(one[:rng.integers(90, 121)] if i % 10 else one[:i % 3]))
+    plain = [set(x.tolist()) for x in sets]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(plain):
+            root[i] = min([root[i], *(root[j] for j, b in enumerate(plain) if a and b and 100 * len(a & b) >= 85 * len(a | b))])
+    assert shingle_links.linked_sets(sets, 85).tolist() == root
+
+
 def test_shingle_links_match_brute_force(docs, texts):
     sets = []
     for t in texts:
