@@ -162,6 +162,13 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] <= want[i] for i in range(300)) and got[901]["component_id"] == 901
 
 
+def test_packed_counts_never_fall_below_the_counts():
+    counts = np.array([[0, 3, 255], [0, 1, 70_001]])
+    back = shingle_links.unpack_counts([shingle_links.pack_counts(c) for c in counts])
+    assert back[0].tolist() == counts[0].tolist()
+    assert (back[1] >= counts[1]).all() and (back[1] <= counts[1] + 275).all()
+
+
 def test_linked_sets_match_brute_force():
     rng = np.random.default_rng(1)
     bases = rng.integers(0, 1 << 62, (4, 120)).astype(np.uint64)
