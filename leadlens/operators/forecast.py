@@ -82,12 +82,25 @@ def _initial_weight() -> Column:
 
 
 def weighted_members(members: DataFrame, weights: DataFrame) -> DataFrame:
-    """Member rows with their weight: the stored one, else the model's initial weight."""
-    return members.join(weights.withColumnRenamed("weight", "_stored"), ["partner", "model"], "left").withColumn(
+    """Member rows with their weight: the stored one (per step, if stored so), else the model's initial weight."""
+    keys = [c for c in ("partner", "model", "step") if c in weights.columns]
+    return members.join(weights.withColumnRenamed("weight", "_stored"), keys, "left").withColumn(
         "weight", F.coalesce(F.col("_stored"), _initial_weight())
     )
 
 
+def rescaled_weights(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """Weights per (partner, model, step) that add up to 1 over the members present at that step.
+
+    Members share equally where none of those present has a positive weight.
+    """
+    per = Window.partitionBy("partner", "step")
+    m = weighted_members(members, weights).withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    total, present = F.sum("weight").over(per), F.count(F.lit(1)).over(per)
+    return m.select("partner", "model", "step", F.when(total > 0, F.col("weight") / total).otherwise(
+        F.lit(1.0) / present).alias("weight"))
+
+
 def blend(members: DataFrame, weights: DataFrame) -> DataFrame:
     """Per (partner, step): weighted sums of member values (nulls skipped, no renormalizing),
     concatenated factor lists in member order, and the mean member variance."""

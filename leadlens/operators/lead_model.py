@@ -10,7 +10,9 @@ is ever gathered in one task. Only the small normal-equation systems (one
 per advertiser and horizon, 9 x 9) are solved with NumPy inside tasks.
 
 Rows whose values reach 1e15 (clipped junk such as '1e40') are left out of
-training pairs: a single one would dominate every squared sum.
+training pairs: a single one would dominate every squared sum. Where no model
+can be fitted or applied, the mean of the advertiser's last rows stands in, so
+every advertiser gets every step.
 """
 
 from __future__ import annotations
@@ -138,6 +140,17 @@ def _solver(k: int, targets: tuple[str, ...], ridge: float):
     return solve
 
 
+def recent_means(rows: DataFrame, n: int = 7) -> DataFrame:
+    """Per advertiser and step, a member row holding the means of its last n rows; junk values are left out."""
+    recent = last_rows(rows.select("partner", *DEFAULT_ORDER, *TARGETS), ["partner"], n)
+    means = recent.groupBy("partner").agg(
+        *[F.coalesce(F.avg(F.when(_usable([F.col(t)]), F.col(t))), F.lit(0.0)).alias(t) for t in TARGETS])
+    mean = F.struct(
+        F.lit("time_series").alias("model"), *TARGETS, F.lit(None).cast("double").alias("variance"),
+        F.array(F.lit("recent average")).alias("factors"))
+    return means.select("partner", mean.alias("_mean"), F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"))
+
+
 def forecast(rows: DataFrame) -> DataFrame:
     """Seven-step forecasts of leads, spend and goals per advertiser (member rows, model 'time_series')."""
     feats = feature_rows(rows)
@@ -147,4 +160,8 @@ def forecast(rows: DataFrame) -> DataFrame:
     )
     usable_latest = latest.filter(_usable([F.col(f"f_{i}") for i in range(len(FEATURES))]))
     systems = eq.join(usable_latest, "partner")
-    return systems.mapInPandas(_solver(len(FEATURES) + 1, TARGETS, RIDGE), OUTPUT_SCHEMA)
+    fitted = systems.mapInPandas(_solver(len(FEATURES) + 1, TARGETS, RIDGE), OUTPUT_SCHEMA)
+    model = F.struct(*[c for c in fitted.columns if c not in ("partner", "step")]).alias("_model")
+    out = recent_means(rows).join(fitted.select("partner", "step", model), ["partner", "step"], "left")
+    return out.select("partner", F.coalesce("_model", "_mean").alias("m"), "step").select(
+        "partner", "m.model", "step", "m.leads", "m.spend", "m.goals", "m.variance", "m.factors")

@@ -9,6 +9,7 @@ from leadlens.operators import forecast, lead_model
 from leadlens.operators.sequence import last_rows
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import with_inputs
+from leadlens.session import materialize
 from leadlens.sources.sinks import scoped, write_version
 from leadlens.sources.tables import read_member_forecasts, read_model_weights, read_report_requests
 
@@ -187,9 +188,11 @@ def ensemble_lead_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     The trend, weekday-pattern and sequence-model members are fitted from the
     cleaned rows, blended with the stored model weights (initial weights
     where none are stored) and given 95% intervals from their mean variance.
+    Weights are rescaled over the members that an advertiser has.
     """
-    members = fitted_members(cleaned_rows(spark, base_dir))
-    return forecast.intervals(forecast.blend(members, read_model_weights(spark, base_dir)))
+    members = materialize(fitted_members(cleaned_rows(spark, base_dir)))
+    weights = forecast.rescaled_weights(members, read_model_weights(spark, base_dir))
+    return forecast.intervals(forecast.blend(members, weights))
 
 
 def holdout_member_weights(spark: SparkSession, base_dir: str, holdout: int = 7) -> DataFrame:

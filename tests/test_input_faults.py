@@ -43,3 +43,12 @@ def test_large_groups_with_more_columns_are_numbered_in_order(spark):
     rows = spark.range(400_000).selectExpr("'g' AS g", "lpad(string(id * 7919 % 400000), 7, '0') AS combination", "id AS x", "id * 2 AS y")
     wrong = numbered_labels(rows, ["g"], hot_rows=1000).where("idx <> int(combination)")
     assert wrong.count() == 0
+
+
+def test_damaged_files_do_not_stop_others(spark):
+    # Deliberately damaged content, made up for the test.
+    files = [(1, b"\xef\xbb\xbfdate,ad\n1,a\xffb\n"), (2, b"\xff\xfe" + "date,ad\n2,c".encode("utf-16-le") + b"d"),
+             (3, b"date,ad\n3,e\n")]
+    parsed = uploads.parse_uploads(spark.createDataFrame([(i, bytearray(b)) for i, b in files], "file_id long, content binary"))
+    assert {(r.file_id, r.date, r.ad) for r in uploads.records(parsed).collect()} == {
+        (1, "1", "a\ufffdb"), (2, "2", "c\ufffd"), (3, "3", "e")}

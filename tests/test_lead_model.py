@@ -7,8 +7,12 @@ import math
 import numpy as np
 import pandas as pd
 
-from leadlens.operators import lead_model
+from pyspark.sql import functions as F
+
+from leadlens.operators import forecast, lead_model
+from leadlens.plans import forecasts
 from leadlens.plans.common import cleaned_rows
+from leadlens.session import materialize
 
 
 def brute_force(rows: pd.DataFrame) -> dict:
@@ -56,7 +60,25 @@ def test_matches_brute_force(spark, sf_dir):
     rows = cleaned_rows(spark, sf_dir)
     want = brute_force(rows.select("partner", "date", "line_id", "leads", "spend", "goals").toPandas())
     got = {(r.partner, r.step): [r.leads, r.spend, r.goals] for r in lead_model.forecast(rows).collect()}
-    assert set(got) == set(want)
+    partners = {r.partner for r in rows.select("partner").distinct().collect()}
+    assert set(got) == {(p, h) for p in partners for h in range(1, lead_model.HORIZON + 1)}
+    recent = rows.select("partner", "date", "line_id", "leads", "spend", "goals").toPandas().sort_values(["date", "line_id"])
+    for p, last in recent.groupby("partner"):
+        last = last[list(lead_model.TARGETS)].tail(7)
+        means = last.where(last.abs() < lead_model.USABLE_BELOW).mean().fillna(0.0).tolist()
+        for h in range(1, lead_model.HORIZON + 1):
+            want.setdefault((p, h), means)
     for key, values in want.items():
         for g, w in zip(got[key], values):
             assert math.isclose(g, w, rel_tol=1e-6, abs_tol=1e-6), (key, got[key], values)
+
+
+def test_ensemble_stays_between_its_members(spark, sf_dir):
+    members = materialize(forecasts.fitted_members(cleaned_rows(spark, sf_dir)))
+    none = spark.createDataFrame([], "partner string, model string, weight double")
+    blended = forecast.blend(members, forecast.rescaled_weights(members, none))
+    span = members.groupBy("partner", "step").agg(F.min("leads").alias("low"), F.max("leads").alias("high"))
+    slack = F.lit(1e-9) * (1 + F.abs("low") + F.abs("high"))
+    both = blended.join(span, ["partner", "step"])
+    assert both.count() == span.count()
+    assert both.where((F.col("leads") < F.col("low") - slack) | (F.col("leads") > F.col("high") + slack)).count() == 0
