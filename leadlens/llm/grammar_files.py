@@ -30,35 +30,45 @@ BLOCK_IDS = 1 << 20
 #: A pair becomes a rule when a block holds it at least this often.
 LEAST_REPEATS = 24
 ROUNDS = 5
-_BUCKETS = 1 << 20
+_BUCKET_BITS = 20
 
 BLOCK_SCHEMA = ("shard int, block int, shard_start long, first_symbol int, doc_ids array<long>, lengths array<int>, "
                 "rules binary, expands binary, symbols binary")
 
 
+def _bucket(pair: np.ndarray) -> np.ndarray:
+    return ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+
+
 def pair_up(seq: np.ndarray, next_symbol: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: replace the frequent pairs of `seq`; returns the shorter sequence and the new rules."""
-    left, right = seq[:-1].astype(np.uint64), seq[1:].astype(np.uint64)
-    bucket = ((left * np.uint64(0x9E3779B1) + right * np.uint64(0x85EBCA77)) % np.uint64(_BUCKETS)).astype(np.int64)
-    often = np.bincount(bucket, minlength=_BUCKETS) >= LEAST_REPEATS
+    pair = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
+    bucket = _bucket(pair)
+    often = np.bincount(bucket, minlength=1 << _BUCKET_BITS) >= LEAST_REPEATS
     at = np.flatnonzero(often[bucket])
-    keys, code, counts = np.unique((left[at] << np.uint64(32)) | right[at], return_inverse=True, return_counts=True)
+    pair, bucket = pair[at], bucket[at]
+    in_order = np.sort(pair)
+    starts = np.flatnonzero(np.concatenate((in_order[:1] == in_order[:1], in_order[1:] != in_order[:-1])))
+    counts = np.diff(np.append(starts, len(in_order)))
     best = np.argsort(-counts, kind="stable")[:most]
-    best = best[counts[best] >= LEAST_REPEATS]
-    symbol = np.full(len(keys), -1, np.int64)
-    symbol[best] = next_symbol + np.arange(len(best))
-    new = symbol[code]
-    at, new = at[new >= 0], new[new >= 0]
+    keys = in_order[starts[best[counts[best] >= LEAST_REPEATS]]]
+    # A bucket names one pair, its most frequent; others get their turn in a later round.
+    keys = keys[np.sort(np.unique(_bucket(keys), return_index=True)[1])]
+    named = np.full(1 << _BUCKET_BITS, -1, np.int64)
+    named[_bucket(keys)] = np.arange(len(keys))
+    rule = named[bucket]
+    same = rule >= 0
+    same[same] = keys[rule[same]] == pair[same]
+    at, new = at[same], rule[same] + next_symbol
     # Where pairs overlap in a row, every other one is replaced, from the left.
-    run = np.cumsum(np.concatenate(([True], np.diff(at) > 1))) if len(at) else at
-    first = np.searchsorted(run, run, "left")
-    pick = (np.arange(len(at)) - first) % 2 == 0
+    apart = np.concatenate((at[:1] >= 0, np.diff(at) > 1))
+    pick = (np.arange(len(at)) - np.flatnonzero(apart)[np.cumsum(apart) - 1]) % 2 == 0
     at, new = at[pick], new[pick]
     out = seq.copy()
     out[at] = new
     keep = np.ones(len(seq), bool)
     keep[at + 1] = False
-    rules = np.stack([keys[best] >> np.uint64(32), keys[best] & np.uint64(0xFFFFFFFF)], axis=1)
+    rules = np.stack([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)], axis=1)
     return out[keep], rules.astype(np.uint32)
 
 

@@ -97,7 +97,11 @@ class WordEncoder:
         self.vocab_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         self.by_word = any(s["type"] == "Lowercase" for s in steps) and "\\s" in json.dumps(spec["pre_tokenizer"])
-        self.memo: dict[str, bytes] = {}
+        self.lists = _LetterWords(spec) if self.by_word and spec["model"].get("end_of_word_suffix") else None
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32) for e in _encoded(self.tokenizer, texts)]
@@ -122,21 +126,59 @@ class WordEncoder:
             pc.ascii_lower(texts), r"([a-zà-öø-ÿ])([!-&(-/:-@]+)(\s|$)", r"\1 \2 ")
         split = pc.ascii_split_whitespace(plain)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.memo) > MEMO_PARTS:
-            self.memo.clear()
-        new = [w for w in words if w not in self.memo]
-        self.memo.update(zip(new, (x.tobytes() for x in self._ids(new))))
-        parts = [self.memo[w] for w in words]
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        table = np.frombuffer(b"".join(parts), np.uint32)
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        per_word = size[codes]
-        ids = table[ragged((np.cumsum(size) - size)[codes], per_word)]
-        upto = np.concatenate(([0], np.cumsum(per_word)))
+        places = self._places(coded.dictionary.cast(pa.string()))
+        found = self.word_ids.take(places.take(coded.indices))
+        _, offsets, data = found.buffers()
+        upto = np.frombuffer(offsets, np.int64, len(found) + 1) // 4 if len(found) else np.zeros(1, np.int64)
+        ids = np.frombuffer(data, np.uint32, int(upto[-1])) if upto[-1] else np.zeros(0, np.uint32)
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         return ids, np.diff(upto[bounds])
 
+    def _places(self, words: pa.Array) -> pa.Array:
+        """Where the memo holds each word; words that it lacks are encoded first."""
+        if len(self.words) > MEMO_PARTS:
+            self._forget()
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        if len(new):
+            letters = pc.match_substring_regex(new, "^[a-zß-öø-ÿ]+$") if self.lists else pa.array(np.zeros(len(new), bool))
+            plain, other = new.filter(letters), new.filter(pc.invert(letters))
+            ids = [self.lists.encode(plain)] if len(plain) else []
+            ids.append(pa.array([x.tobytes() for x in self._ids(other.to_pylist())], pa.large_binary()))
+            self.words = pa.concat_arrays([self.words, plain, other])
+            self.word_ids = pa.concat_arrays([self.word_ids, *ids])
+        return pc.index_in(words, value_set=self.words)
+
+
+class _LetterWords:
+    """Encode many lower-case words in one call.
+
+    Such words pass the tokenizer's normaliser unchanged and are never cut, so
+    both steps are left out; the end-of-word suffix tells where each word ends.
+    """
+
+    def __init__(self, spec: dict):
+        from tokenizers import Tokenizer
+
+        suffix = spec["model"]["end_of_word_suffix"]
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.tokenizer = Tokenizer.from_str(json.dumps(spec | {
+            "normalizer": None, "post_processor": None, "added_tokens": [],
+            "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}))
+        vocab = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocab.values()) + 1, bool)
+        self.last[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes."""
+        lines = [" ".join(words[i:i + CALL_PARTS].to_pylist()) for i in range(0, len(words), CALL_PARTS)]
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([x], add_special_tokens=False)[0].ids, np.uint32)
+                              for x in lines])
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer does not mark the end of each word")
+        offsets = np.concatenate(([0], ends)).astype(np.int64) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
 
 @functools.lru_cache(maxsize=2)
 def token_counter(path: str) -> TokenCounter:
