@@ -128,7 +128,7 @@ def _write_blocks(path: str, end_id: int):
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCK)
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 4 << 20):
                 ids, lengths = encoder.encode(part.column("text"))
                 held.append((np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1))
                 docs.extend(part.column("doc_id").to_pylist())

@@ -112,7 +112,7 @@ def _cut(path: str, end_id: int, capacity: int, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = word_encoder(path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", 4 << 20):
                 ids, lengths = encoder.encode(part.column("_text"))
                 ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id)).astype("<u4")
                 lengths = lengths + 1

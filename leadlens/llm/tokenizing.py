@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Parts remembered per worker process; the memo starts afresh beyond this.
+#: Parts remembered per worker process; beyond this, older ones are forgotten.
 MEMO_PARTS = 400_000
 #: Characters of text cut into parts at a time, and parts sent to the library at a time.
 GROUP_CHARS = 1 << 21
@@ -98,9 +98,6 @@ class WordEncoder:
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         self.by_word = any(s["type"] == "Lowercase" for s in steps) and "\\s" in json.dumps(spec["pre_tokenizer"])
         self.lists = _LetterWords(spec) if self.by_word and spec["model"].get("end_of_word_suffix") else None
-        self._forget()
-
-    def _forget(self) -> None:
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -125,9 +122,8 @@ class WordEncoder:
         plain = pc.replace_substring_regex(
             pc.ascii_lower(texts), r"([a-zà-öø-ÿ])([!-&(-/:-@]+)(\s|$)", r"\1 \2 ")
         split = pc.ascii_split_whitespace(plain)
-        coded = split.flatten().dictionary_encode()
-        places = self._places(coded.dictionary.cast(pa.string()))
-        found = self.word_ids.take(places.take(coded.indices))
+        places = self._places(split.flatten().cast(pa.string()))
+        found = self.word_ids.take(places)
         _, offsets, data = found.buffers()
         upto = np.frombuffer(offsets, np.int64, len(found) + 1) // 4 if len(found) else np.zeros(1, np.int64)
         ids = np.frombuffer(data, np.uint32, int(upto[-1])) if upto[-1] else np.zeros(0, np.uint32)
@@ -137,16 +133,22 @@ class WordEncoder:
     def _places(self, words: pa.Array) -> pa.Array:
         """Where the memo holds each word; words that it lacks are encoded first."""
         if len(self.words) > MEMO_PARTS:
-            self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
-        if len(new):
-            letters = pc.match_substring_regex(new, "^[a-zß-öø-ÿ]+$") if self.lists else pa.array(np.zeros(len(new), bool))
-            plain, other = new.filter(letters), new.filter(pc.invert(letters))
-            ids = [self.lists.encode(plain)] if len(plain) else []
-            ids.append(pa.array([x.tobytes() for x in self._ids(other.to_pylist())], pa.large_binary()))
-            self.words = pa.concat_arrays([self.words, plain, other])
-            self.word_ids = pa.concat_arrays([self.word_ids, *ids])
-        return pc.index_in(words, value_set=self.words)
+            recent = pc.is_in(self.words, value_set=words)
+            self.words, self.word_ids = self.words.filter(recent), self.word_ids.filter(recent)
+        places = pc.index_in(words, value_set=self.words)
+        if not places.null_count:
+            return places
+        unseen = words.filter(places.is_null())
+        new = unseen.unique()
+        letters = pc.match_substring_regex(new, "^[a-zß-öø-ÿ]+$") if self.lists else pa.array(np.zeros(len(new), bool))
+        plain, other = new.filter(letters), new.filter(pc.invert(letters))
+        ids = [self.lists.encode(plain)] if len(plain) else []
+        ids.append(pa.array([x.tobytes() for x in self._ids(other.to_pylist())], pa.large_binary()))
+        new = pa.concat_arrays([plain, other])
+        added = pc.add(pc.index_in(unseen, value_set=new), pa.scalar(len(self.words), pa.int32()))
+        self.words = pa.concat_arrays([self.words, new])
+        self.word_ids = pa.concat_arrays([self.word_ids, *ids])
+        return pc.replace_with_mask(places, places.is_null(), added)
 
 
 class _LetterWords:
