@@ -129,22 +129,50 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "digest", "n_bytes", "anchors"])
 
 
+def _name(piece: bytes, anchor: int) -> int:
+    """Signed 64-bit name of a stretch."""
+    import xxhash
+
+    return int.from_bytes(xxhash.xxh3_64_digest(piece, anchor & 0xFFFFFFFFFFFFFFFF), "big", signed=True)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and name of each stretch around a shared anchor, without its bytes."""
     np.seterr(over="ignore")
     for batch in batches:
         for part in slices(batch, "text", 1 << 20):
-            doc, at, anchors, pieces = [], [], [], []
+            doc, at, size, anchors, names = [], [], [], [], []
             for d, t, shared in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), part.column("shared")):
                 raw = t.encode()
                 start, windows, anchor = stretches(np.frombuffer(raw, np.uint8))
-                for i in np.flatnonzero(np.isin(anchor, np.asarray(shared.values))).tolist():
-                    doc.append(d)
-                    at.append(int(start[i]))
-                    anchors.append(int(anchor[i]))
-                    pieces.append(raw[start[i]:start[i] + windows[i] + WIDTH - 1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(at, pa.int64()), pa.array(anchors, pa.int64()), pa.array(pieces, pa.binary())],
-                ["doc_id", "at", "anchor", "bytes"])
+                found = np.isin(anchor, np.asarray(shared.values))
+                spans = list(zip(start[found].tolist(), (windows[found] + WIDTH - 1).tolist(), anchor[found].tolist()))
+                doc.extend([d] * len(spans))
+                at.extend(a for a, _, _ in spans)
+                size.extend(n for _, n, _ in spans)
+                anchors.extend(k for _, _, k in spans)
+                names.extend(_name(raw[a:a + n], k) for a, n, k in spans)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, at, size, anchors, names)],
+                                             ["doc_id", "at", "n", "anchor", "stretch"])
+
+
+def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the wanted stretches out of their owners' texts, one row for each cell that compares them."""
+    for batch in batches:
+        for part in slices(batch, "text", 1 << 20):
+            rows = []
+            for d, t, wanted in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
+                raw = t.encode()
+                for w in wanted:
+                    piece = raw[w["at"]:w["at"] + w["n"]]
+                    if _name(piece, w["anchor"]) == w["stretch"]:  # else another text under the same id
+                        rows.append((w["anchor"], w["stretch"], w["cell_i"], w["cell_j"], d, piece))
+            columns = list(zip(*rows)) or [()] * len(_CELL_SCHEMA)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CELL_SCHEMA)], schema=_CELL_SCHEMA)
+
+
+_CELL_SCHEMA = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("cell_i", pa.int32()), ("cell_j", pa.int32()),
+                          ("owner", pa.int64()), ("bytes", pa.binary())])
 
 
 def _earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,15 +236,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = own.select("doc_id", F.explode("anchors").alias("anchor")).withColumns({
         "low": F.min("doc_id").over(by_anchor), "high": F.max("doc_id").over(by_anchor)}).where("low < high")
     lists = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-    places = stored(docs.where("text is not null").join(lists, "doc_id").mapInArrow(
-        _stretches, "doc_id long, at long, anchor long, bytes binary").withColumn(
-        "stretch", F.xxhash64("bytes", "anchor")), "stretches")
-    owners = places.groupBy("anchor", "stretch", "bytes").agg(F.min("doc_id").alias("owner"))
-    owned = places.select("doc_id", "at", "stretch", F.length("bytes").alias("n")).join(
-        owners.select("stretch", "owner"), "stretch")
+    texts = docs.where("text is not null")
+    places = stored(texts.join(lists, "doc_id").mapInArrow(
+        _stretches, "doc_id long, at long, n long, anchor long, stretch long"), "stretches")
+    first_holder = F.min(F.struct("doc_id", "at", "n")).alias("first")
+    owners = stored(places.groupBy("anchor", "stretch").agg(first_holder).select(
+        "anchor", "stretch", F.col("first.doc_id").alias("owner"), "first.at", "first.n"), "owners")
+    owned = places.drop("anchor").join(owners.select("stretch", "owner"), "stretch")
     whole = owned.where("doc_id > owner").select("doc_id", F.col("at").alias("a"), (F.col("at") + F.col("n")).alias("b"))
-    cells = in_cells(owners.withColumn("n", F.length("bytes")), "anchor", "stretch", "n", CELL_BYTES // 2)
-    windows = by_cell(cells, "anchor", "stretch").mapInArrow(
+    # Bytes are only fetched where an anchor has different stretches, and only from the first holder of each.
+    cells = in_cells(owners, "anchor", "stretch", "n", CELL_BYTES // 2)
+    wanted = cells.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(
+        F.struct("at", "n", "anchor", "stretch", "cell_i", "cell_j")).alias("wanted"))
+    pieces = texts.join(wanted, "doc_id").mapInArrow(
+        _bytes, "anchor long, stretch long, cell_i int, cell_j int, owner long, bytes binary")
+    windows = by_cell(pieces, "anchor", "stretch").mapInArrow(
         _earlier, "stretch long, offset long").distinct()
     parts = owned.where("doc_id = owner").join(windows, "stretch").select(
         "doc_id", (F.col("at") + F.col("offset")).alias("a"), (F.col("at") + F.col("offset") + WIDTH).alias("b"))
