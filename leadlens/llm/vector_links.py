@@ -9,8 +9,10 @@ Vectors meet per cap, cosines are computed exactly in double precision, and a
 pair counts in the first cap that it shares.
 
 The threshold follows the number of vectors, so that a cap holds about
-`CAP_SIZE` unrelated vectors at any scale, and the number of caps follows the
-chance `MISS` to overlook a pair at exactly the wanted cosine.
+`CAP_SIZE` unrelated vectors at any scale. Caps of one code come in clumps, but
+codes are turned independently, so the chances to overlook a pair multiply over
+the codes. Each code's chance is measured with random pairs at exactly the
+wanted cosine, and codes are added until their product is at most `MISS`.
 
 Defined cases: vectors that are null, zero or hold null or non-finite
 components link with nothing; vectors of different length are never linked;
@@ -22,6 +24,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,43 +38,91 @@ from leadlens.llm.groups import by_cell, connected, in_cells, runs
 COSINE = 0.95
 CAP_SIZE = 64
 MISS = 1e-5
+#: Code books are sized for about this many codes; clumps make it some more.
 CODES = 40
+#: Random pairs with which the codes are measured.
+PROBES = 1000
+#: Shorter vectors are filled up with zeros, which changes no cosine.
+LEAST_DIMENSIONS = 16
 #: Vectors compared with each other in one cell.
 CELL_ROWS = 4096
 
 
-def _tail(t: float) -> float:
-    return 0.5 * math.erfc(t / math.sqrt(2))
+class CapPlan(NamedTuple):
+    """Least cosine of a vector with a cap's direction, half codes per code book, and codes."""
 
+    least: float
+    halves: int
+    codes: int
 
-def cap_plan(n: int, cosine: float = COSINE) -> tuple[float, int]:
-    """Threshold in standard deviations, and the number of half codes per code book."""
-    share = min(0.05, CAP_SIZE / max(n, 1))
-    low, high = 0.0, 20.0
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if _tail(middle) > share else (low, middle)
-    at = np.linspace(low, low + 8, 2000)
-    weight = np.exp(-(at ** 2 - low ** 2) / 2)
-    both = np.array([_tail((low - cosine * v) / math.sqrt(1 - cosine ** 2)) for v in at])
-    caps = math.log(1 / MISS) / float((weight * both).sum() / weight.sum()) / share
-    return low, max(4, math.ceil(math.sqrt(caps / CODES)))
 
+def _tail(t: float | np.ndarray, d: int) -> np.ndarray:
+    """The chance that a coordinate of a random unit vector in d dimensions is at least t."""
+    angle = np.linspace(0, math.pi, 20_001)
+    density = np.sin(angle) ** (d - 2)
+    below = np.concatenate(([0.0], np.cumsum(density[1:] + density[:-1])))
+    return np.interp(np.arccos(np.clip(t, -1, 1)), angle, below / below[-1])
 
-def caps_of(unit: np.ndarray, threshold: float, halves: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, cap) of every cap that holds a unit vector, by rows."""
-    rng, d = np.random.default_rng(unit.shape[1]), unit.shape[1]
-    least, cut, rows, caps = threshold / math.sqrt(d), (d + 1) // 2, [], []
-    for code in range(CODES):
-        turned = unit @ np.linalg.qr(rng.standard_normal((d, d)))[0]
+
+def _codes(d: int, halves: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Rotation and two code books of one code after the other, the same at every call."""
+    rng, cut = np.random.default_rng(d), (d + 1) // 2
+    while True:
+        rotation = np.linalg.qr(rng.standard_normal((d, d)))[0]
         books = [rng.standard_normal((halves, k)) for k in (cut, d - cut)]
-        books = [b * math.sqrt(b.shape[1] / d) / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12) for b in books]
-        first, second = turned[:, :cut] @ books[0].T, turned[:, cut:] @ books[1].T
-        best = second.max(axis=1, initial=0.0 if d < 2 else -9.0)
-        row, i = np.nonzero(first >= (least - best)[:, None])
-        hit, j = np.nonzero(second[row] >= (least - first[row, i])[:, None])
-        rows.append(row[hit])
-        caps.append((code * halves + i[hit]) * halves + j)
+        yield rotation, [b * math.sqrt(b.shape[1] / d) / np.linalg.norm(b, axis=1, keepdims=True) for b in books]
+
+
+def _held(unit: np.ndarray, rotation: np.ndarray, books: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, cap) of every cap of one code that holds a unit vector."""
+    turned, cut = unit @ rotation, books[0].shape[1]
+    first, second = turned[:, :cut] @ books[0].T, turned[:, cut:] @ books[1].T
+    row, i = np.nonzero(first >= (least - second.max(axis=1))[:, None])
+    hit, j = np.nonzero(second[row] >= (least - first[row, i])[:, None])
+    return row[hit], i[hit] * len(books[1]) + j
+
+
+def _probes(d: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors at exactly this cosine."""
+    x, y = np.random.default_rng([d, PROBES]).standard_normal((2, PROBES, d))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    return x, cosine * x + math.sqrt(1 - cosine ** 2) * y
+
+
+def cap_plan(n: int, d: int, cosine: float = COSINE) -> CapPlan:
+    """The caps for n vectors in d dimensions."""
+    share, d = min(0.05, CAP_SIZE / max(n, 1)), max(d, LEAST_DIMENSIONS)
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _tail(middle, d) > share else (low, middle)
+    # How much of a cap that holds one vector of a pair also holds the other.
+    angle = np.linspace(0, math.acos(low), 2001)[1:]
+    both = _tail((low - cosine * np.cos(angle)) / (math.sqrt(1 - cosine ** 2) * np.sin(angle)), d - 1)
+    caps = math.log(1 / MISS) / float(np.average(both, weights=np.sin(angle) ** (d - 2))) / share
+    halves = max(4, math.ceil(math.sqrt(caps / CODES)))
+    x, y = _probes(d, cosine)
+    missed, codes = 1.0, 0
+    for code in _codes(d, halves):
+        if missed <= MISS:
+            break
+        (row, cap), (other_row, other_cap) = _held(x, *code, low), _held(y, *code, low)
+        shared = np.intersect1d(row * halves ** 2 + cap, other_row * halves ** 2 + other_cap)
+        missed *= 1 - len(np.unique(shared // halves ** 2)) / PROBES
+        codes += 1
+    return CapPlan(low, halves, codes)
+
+
+def caps_of(unit: np.ndarray, plan: CapPlan) -> tuple[np.ndarray, np.ndarray]:
+    """(row, cap) of every cap that holds a unit vector, by rows."""
+    unit = np.pad(unit, ((0, 0), (0, max(0, LEAST_DIMENSIONS - unit.shape[1]))))
+    rows, caps = [], []
+    for number, code in enumerate(islice(_codes(unit.shape[1], plan.halves), plan.codes)):
+        row, cap = _held(unit, *code, plan.least)
+        rows.append(row)
+        caps.append(number * plan.halves ** 2 + cap)
     row, cap = np.concatenate(rows), np.concatenate(caps)
     order = np.lexsort((cap, row))
     return row[order], cap[order]
@@ -92,14 +144,14 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(out, pa.binary())], ["vec_id", "vector"])
 
 
-def _list_caps(threshold: float, halves: int):
+def _list_caps(plans: dict[int, CapPlan]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 1024) for i in range(0, whole.num_rows, 1024)):
                 size = np.array([len(v) for v in batch.column("vector").to_pylist()])
                 for n in np.unique(size):
                     part = batch.take(pa.array(np.flatnonzero(size == n)))
-                    row, cap = caps_of(_unpack(part.column("vector")), threshold, halves)
+                    row, cap = caps_of(_unpack(part.column("vector")), plans[n // 8])
                     ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=part.num_rows))))
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cap * 8192 + n // 8, pa.int64()))
                     yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "caps"])
@@ -145,9 +197,10 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     raw = stored(vectors.mapInArrow(_usable, "vec_id long, vector binary"), "vectors")
     classes = stored(raw.where("vector is not null").groupBy("vector").agg(
         F.min("vec_id").alias("a"), F.count(F.lit(1)).alias("copies")), "vector-classes")
-    threshold, halves = cap_plan(classes.count(), cosine)
+    lengths = classes.groupBy((F.length("vector") / 8).cast("int").alias("d")).count().collect()
+    plans = {r["d"]: cap_plan(r["count"], r["d"], cosine) for r in lengths}
     schema = "vector binary, a long, copies long, caps array<long>"
-    held = classes.mapInArrow(_list_caps(threshold, halves), schema).withColumn("cap", F.explode("caps"))
+    held = classes.mapInArrow(_list_caps(plans), schema).withColumn("cap", F.explode("caps"))
     found = stored(by_cell(in_cells(held, "cap", "a", None, CELL_ROWS // 2), "cap", "a").mapInArrow(
         _link(cosine), "a long, b long, links long"), "vector-links")
     direct = found.groupBy("a").agg(F.sum("links").alias("links"))

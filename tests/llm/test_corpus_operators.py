@@ -162,6 +162,18 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] <= want[i] for i in range(300)) and got[901]["component_id"] == 901
 
 
+@pytest.mark.parametrize(("n", "d"), [(10_000, 64), (2_000_000, 64), (2_000_000, 3)])
+def test_near_vectors_share_a_cap_at_any_scale(n, d):
+    rng = np.random.default_rng(8)
+    x, y = rng.standard_normal((2, 4000, d))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    plan = vector_links.cap_plan(n, d)
+    held = [set(zip(*(part.tolist() for part in vector_links.caps_of(v, plan)))) for v in (x, y)]
+    assert len({row for row, _ in held[0] & held[1]}) == 4000
+
+
 def test_packed_counts_never_fall_below_the_counts():
     counts = np.array([[0, 3, 255], [0, 1, 70_001]])
     back = shingle_links.unpack_counts([shingle_links.pack_counts(c) for c in counts])
