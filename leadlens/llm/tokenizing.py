@@ -118,9 +118,12 @@ class WordEncoder:
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Lower case and a space between a letter and closing marks change no
-        # token: the tokenizer lower-cases too and always cuts there.
+        # token: the tokenizer lower-cases too and always cuts there. It joins
+        # letters with their marks before that, and some joined letters exist in
+        # lower case only, so texts with marks on capitals keep their case.
+        marked = pc.match_substring_regex(texts, r"[A-Z]\pM")
         plain = pc.replace_substring_regex(
-            pc.ascii_lower(texts), r"([a-zà-öø-ÿ])([!-&(-/:-@]+)(\s|$)", r"\1 \2 ")
+            pc.if_else(marked, texts, pc.ascii_lower(texts)), r"([a-zà-öø-ÿ])([!-&(-/:-@]+)(\s|$)", r"\1 \2 ")
         split = pc.ascii_split_whitespace(plain)
         places = self._places(split.flatten().cast(pa.string()))
         found = self.word_ids.take(places)

@@ -73,6 +73,16 @@ def test_encoders_match_the_library_on_odd_white_space():
     assert ids.tolist() == sum(want, []) and lengths.tolist() == [*map(len, want), 0]
 
 
+def test_word_encoder_matches_the_library_on_capitals_with_marks():
+    encoder = word_encoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    marks = [*map(chr, range(0x300, 0x370)), "\u0323\u030c", "\u20d7"]
+    texts = [f"Some {letter}{mark}x, {letter}{mark}. AND {letter.lower()}{mark}x"
+             for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for mark in marks]
+    ids, lengths = encoder.encode(pa.array(texts))
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == [*map(len, want)] and ids.tolist() == sum(want, [])
+
+
 def test_quality_statistics_and_filter(docs, texts):
     got = by_id(quality_votes.judge(quality_votes.with_stats(docs)).select("doc_id", "_quality.*", "kept", "base_failed"))
     for i, text in enumerate(texts):
