@@ -2,7 +2,7 @@
 
 Documents are written in ascending id order, cut into shards by range. Inside
 a shard, blocks of ids are compressed by replacing frequent id pairs with new
-symbols again and again; a block stores its rules, the number of ids that
+symbols until no frequent pair is left; a block stores its rules, the number of ids that
 each new symbol expands to, and the shortened sequence. Any range of ids can
 then be decoded by looking up the symbols that cover it. Blocks are rows of a
 Parquet dataset, so writes are atomic and any file system will do.
@@ -29,7 +29,6 @@ from leadlens.llm.tokenizing import slices, word_encoder
 BLOCK_IDS = 1 << 20
 #: A pair becomes a rule when a block holds it at least this often.
 LEAST_REPEATS = 24
-ROUNDS = 5
 _BUCKET_BITS = 20
 
 BLOCK_SCHEMA = ("shard int, block int, shard_start long, first_symbol int, doc_ids array<long>, lengths array<int>, "
@@ -40,7 +39,7 @@ def _bucket(pair: np.ndarray) -> np.ndarray:
     return ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
 
 
-def pair_up(seq: np.ndarray, next_symbol: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+def pair_up(seq: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: replace the frequent pairs of `seq`; returns the shorter sequence and the new rules."""
     pair = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
     bucket = _bucket(pair)
@@ -50,7 +49,7 @@ def pair_up(seq: np.ndarray, next_symbol: int, most: int) -> tuple[np.ndarray, n
     in_order = np.sort(pair)
     starts = np.flatnonzero(np.concatenate((in_order[:1] == in_order[:1], in_order[1:] != in_order[:-1])))
     counts = np.diff(np.append(starts, len(in_order)))
-    best = np.argsort(-counts, kind="stable")[:most]
+    best = np.argsort(-counts, kind="stable")
     keys = in_order[starts[best[counts[best] >= LEAST_REPEATS]]]
     # A bucket names one pair, its most frequent; others get their turn in a later round.
     keys = keys[np.sort(np.unique(_bucket(keys), return_index=True)[1])]
@@ -74,12 +73,9 @@ def pair_up(seq: np.ndarray, next_symbol: int, most: int) -> tuple[np.ndarray, n
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (two symbols each), the number of ids each expands to, and the shortened sequence."""
-    seq, rules, room = ids.astype(np.uint32), np.zeros((0, 2), np.uint32), (1 << 16) - first_symbol
-    expands = np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
-        if len(seq) < 2 or room <= len(rules):
-            break
-        seq, new = pair_up(seq, first_symbol + len(rules), max(1, (room - len(rules)) // 2))
+    seq, rules, expands = ids.astype(np.uint32), np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
+    while len(seq) > 1:
+        seq, new = pair_up(seq, first_symbol + len(rules))
         if not len(new):
             break
         known = np.concatenate((np.ones(first_symbol, np.int64), expands))
@@ -88,6 +84,23 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     return rules, expands.astype(np.uint32), seq
 
 
+def pack_symbols(seq: np.ndarray, symbols: int) -> bytes:
+    """The lower 16 bits of each symbol, then one plane for each higher bit that this many symbols need."""
+    planes = [np.packbits((seq >> bit & 1).astype(np.uint8)) for bit in range(16, (symbols - 1).bit_length())]
+    return b"".join([seq.astype("<u2").tobytes(), *(p.tobytes() for p in planes)])
+
+
+def unpack_symbols(raw: bytes | pa.Buffer, symbols: int) -> np.ndarray:
+    """The sequence behind `pack_symbols`."""
+    planes = max(0, (symbols - 1).bit_length() - 16)
+    eights, rest = divmod(len(raw), 16 + planes)  # bytes that eight symbols take
+    n = 8 * eights + max(0, rest - planes) // 2
+    seq = np.frombuffer(raw, "<u2", n).astype(np.uint32)
+    for i, plane in enumerate(np.frombuffer(raw, np.uint8, offset=2 * n).reshape(planes, -(-n // 8))):
+        seq |= np.unpackbits(plane, count=n).astype(np.uint32) << np.uint32(16 + i)
+    return seq
+
+
 def expand(seq: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
     """The ids behind a sequence of symbols."""
     while len(seq) and int(seq.max()) >= first_symbol:
@@ -123,8 +136,7 @@ def _write_blocks(path: str, end_id: int):
             rules, expands, seq = compress(np.concatenate([ids for ids, _ in held]), first_symbol)
             row = {"shard": shard, "block": block, "shard_start": start, "first_symbol": first_symbol, "doc_ids": docs,
                    "lengths": np.concatenate([n for _, n in held]), "rules": rules.tobytes(),
-                   "expands": expands.tobytes(),
-                   "symbols": (seq.astype(np.uint16) if first_symbol < 1 << 16 else seq).tobytes()}
+                   "expands": expands.tobytes(), "symbols": pack_symbols(seq, first_symbol + len(rules))}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCK)
 
         for batch in batches:
@@ -160,8 +172,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             at = lambda name: batch.column(name)[row]
             first = at("first_symbol").as_py()
-            seq = np.frombuffer(at("symbols").as_buffer(), np.uint16 if first < 1 << 16 else np.uint32).astype(np.uint32)
-            ids = expand(seq, np.frombuffer(at("rules").as_buffer(), np.uint32).reshape(-1, 2), first)
+            rules = np.frombuffer(at("rules").as_buffer(), np.uint32).reshape(-1, 2)
+            ids = expand(unpack_symbols(at("symbols").as_buffer(), first + len(rules)), rules, first)
             lengths = np.asarray(at("lengths").values, np.int64)
             ends = np.cumsum(lengths)
             raw = memoryview(ids.astype("<u4").tobytes())

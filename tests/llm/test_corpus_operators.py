@@ -129,6 +129,20 @@ def test_grammar_decodes_any_range():
     assert (grammar_files.decode_range(rules, expands, seq, 100, 777, 1234) == ids[777:1234]).all()
 
 
+@pytest.mark.parametrize("first_symbol", [1000, 65_530, 200_000])
+def test_grammar_leaves_no_frequent_pair(first_symbol):
+    rng = np.random.default_rng(2)
+    phrases = rng.integers(0, 1000, (300, 100))
+    ids = np.concatenate([*phrases[rng.integers(0, 300, 12_000)], np.full(5001, 7)]).astype(np.uint32)
+    rules, _, seq = grammar_files.compress(ids, first_symbol)
+    pairs = Counter(zip(seq[:-1].tolist(), seq[1:].tolist()))
+    assert len(rules) and max(pairs.values()) < grammar_files.LEAST_REPEATS
+    for n in range(len(seq) - 9, len(seq) + 1):
+        raw = grammar_files.pack_symbols(seq[:n], first_symbol + len(rules))
+        assert (grammar_files.unpack_symbols(raw, first_symbol + len(rules)) == seq[:n]).all()
+    assert (grammar_files.expand(seq, rules, first_symbol) == ids).all()
+
+
 def test_packing_uses_every_piece_once(docs):
     rows = pattern_packing.pack_documents(docs).collect()
     ends = Counter()
