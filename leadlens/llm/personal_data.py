@@ -241,7 +241,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     rows = find_spans(read_documents(spark, base_dir).select("doc_id", "text"))
     strict = F.filter("found", lambda s: s["pattern"] < 0)
-    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    kinds = F.transform(strict, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return rows.select("doc_id", *counts, F.sha2(span_text(strict), 256).alias("base_sha256"),
                        span_text(F.col("found")).alias("spans"))
