@@ -90,31 +90,31 @@ def stable_avg(c: Column | str) -> Column:
 
 
 def sum_parts(c: Column | str, prefix: str) -> list[Column]:
-    """Partial aggregates of `stable_sum` that can be merged again after a second grouping."""
+    """Exact sums of a measure that can be added up and subtracted later without rounding.
+
+    Values below 1e15 are summed as decimals in `<prefix>`. Larger ones are
+    kept apart as whole multiples of 1e15 (`<prefix>_high`) and the rest
+    (`<prefix>_low`), so that none swallows the others and no sum overflows.
+    """
     x = _col(c)
     big = F.abs(x) >= F.lit(EXACT_SUM_FROM)
+    high = F.when(big, F.floor(x / F.lit(EXACT_SUM_FROM)))
+    exact = lambda v: F.coalesce(F.sum(v.cast("decimal(27,12)")), F.lit(0).cast("decimal(37,12)"))
     return [
-        F.sum(F.when(~big, x)).alias(f"{prefix}_s"),
-        F.try_sum(F.when(big, x.try_cast("decimal(38,0)"))).alias(f"{prefix}_b"),
-        F.count(x).alias(f"{prefix}_n"),
+        exact(F.when(~big, x)).alias(prefix),
+        F.coalesce(F.sum(high.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")).alias(f"{prefix}_high"),
+        exact(x - high.cast("double") * F.lit(EXACT_SUM_FROM)).alias(f"{prefix}_low"),
     ]
 
 
-def merge_sum_parts(prefix: str) -> list[Column]:
-    """Aggregates combining `sum_parts` columns of many rows."""
-    return [
-        F.sum(f"{prefix}_s").alias(f"{prefix}_s"),
-        F.try_sum(f"{prefix}_b").alias(f"{prefix}_b"),
-        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
-    ]
+def extreme_total(prefix: str) -> Column:
+    """Sum of the values from 1e15 up, from `sum_parts` columns."""
+    return F.col(f"{prefix}_high").cast("double") * F.lit(EXACT_SUM_FROM) + F.col(f"{prefix}_low").cast("double")
 
 
 def parts_total(prefix: str) -> Column:
-    """Final value of merged `sum_parts` columns (null when no values were summed)."""
-    return F.when(
-        F.col(f"{prefix}_n") > 0,
-        F.coalesce(F.col(f"{prefix}_s"), F.lit(0.0)) + F.coalesce(F.col(f"{prefix}_b").cast("double"), F.lit(0.0)),
-    )
+    """Sum of all values, from `sum_parts` columns."""
+    return F.col(prefix).cast("double") + extreme_total(prefix)
 
 
 def finite_or_zero(c: Column | str) -> Column:

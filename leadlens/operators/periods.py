@@ -1,27 +1,29 @@
-"""Per-request period reports.
-
-A report request names an advertiser and an inclusive date range. Instead of
-joining every request with raw lines, the rows are first reduced to one row
-per (advertiser, day, kind, dimension, item) - targeting items, whole lists
-and ads, all from a single scan - and the requests are joined with these day
-totals on the advertiser and the date range. Sums stay exact across both
-levels (`sum_parts`).
+"""Totals of any period from running totals.
+
+A report request names an advertiser and an inclusive date range. Rows are
+reduced once to one row per (advertiser, day, item) - targeting items, whole
+lists, ads and the advertiser itself, all from a single scan - and summed up
+day by day. A period's totals are then the running totals at its end less
+those before its start: two lookups per item, however long the period is. All
+sums are exact decimals, so the difference is exact as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.numbers import merge_sum_parts, parts_total, ratio_or_null, sum_parts
+from leadlens.functions.numbers import parts_total, ratio_or_null, sum_parts
 from leadlens.functions.text import strip_ws
 from leadlens.operators.attribution import LIST_DIMENSIONS
 
-ENTITY, COMBINATION, AD = "entity", "combination", "ad"
-KINDS = (ENTITY, COMBINATION, AD)
+ENTITY, COMBINATION, AD, ALL = "entity", "combination", "ad", "all"
+KINDS = (ENTITY, COMBINATION, AD, ALL)
 MEASURES = ("leads", "spend", "goals")
+ITEM_KEYS = ("partner", "kind", "dimension", "item")
+SUMS = ("row_count", *(f"{m}{part}" for m in MEASURES for part in ("", "_high", "_low")))
 
 
 def _piece_struct(dimension: str):
@@ -42,11 +44,13 @@ def _items(kinds: Sequence[str]) -> Column:
         ]))
     if AD in kinds:
         arrays.append(F.array(F.struct(F.lit(AD).alias("kind"), F.lit("ad").alias("dimension"), F.col("ad").alias("item"))))
+    if ALL in kinds:
+        arrays.append(F.array(F.struct(F.lit(ALL).alias("kind"), F.lit("all").alias("dimension"), F.lit("").alias("item"))))
     return F.flatten(F.array(*arrays))
 
 
 def day_items(rows: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """One row per (partner, date, kind, dimension, item) with row count and mergeable sums.
+    """One row per (partner, date, kind, dimension, item) with row count and exact sums.
 
     Empty list pieces are dropped from the 'entity' kind; whole lists and ads
     keep '' (a blank list is a combination of its own; blank ads count in totals).
@@ -59,11 +63,47 @@ def day_items(rows: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     )
 
 
+def running_items(days: DataFrame) -> DataFrame:
+    """Per item and day, the totals up to and including that day, and the item's next day.
+
+    An item has at most one row per calendar day, so no group grows with the data.
+    """
+    own = Window.partitionBy(*ITEM_KEYS).orderBy("date")
+    up_to = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(*ITEM_KEYS, "date", F.lead("date").over(own).alias("next_date"),
+                       *[F.sum(c).over(up_to).alias(c) for c in SUMS])
+
+
+def totals_at(running: DataFrame, moments: DataFrame) -> DataFrame:
+    """Running totals of every item at the dates asked for: rows (partner, at, item keys, sums).
+
+    `moments` has (partner, at). Only advertisers asked for are looked up;
+    items without rows up to a date have none for it.
+    """
+    asked = moments.groupBy("partner").agg(F.collect_set("at").alias("_dates"))  # calendar days, not requests
+    valid = F.filter("_dates", lambda d: (d >= F.col("date")) & (F.col("next_date").isNull() | (d < F.col("next_date"))))
+    found = running.join(asked, "partner").withColumn("_dates", valid).where(F.size("_dates") > 0)
+    return found.select(*ITEM_KEYS, F.explode("_dates").alias("at"), *SUMS)
+
+
+def between(running: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact totals per key, item and span.
+
+    `spans` has the keys, `partner`, `name` and the inclusive `start` and
+    `end`. Items without rows in a span are not there.
+    """
+    edges = spans.select(*keys, "partner", "name", F.explode(F.array(
+        F.struct(F.col("end").alias("at"), F.lit(True).alias("plus")),
+        F.struct(F.date_sub("start", 1).alias("at"), F.lit(False).alias("plus")))).alias("_e")).select(
+        *keys, "partner", "name", "_e.at", "_e.plus")
+    found = edges.join(totals_at(running, edges.select("partner", "at")), ["partner", "at"])
+    signed = [F.sum(F.when(F.col("plus"), F.col(c)).otherwise(-F.col(c))).alias(c) for c in SUMS]
+    return found.groupBy(*keys, "name", "kind", "dimension", "item").agg(*signed).where("row_count > 0")
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
-    """Requests with both dates set (an end before the start simply selects no days)."""
-    return requests.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
-        "request_id", "partner", "start_date", "end_date"
-    )
+    """Requests with both dates set and the end not before the start."""
+    return requests.where("start_date <= end_date").select("request_id", "partner", "start_date", "end_date")
 
 
 # A period: advertiser and inclusive date range. Requests that share one are answered once.
@@ -87,43 +127,36 @@ def attach_requests(per_period: DataFrame, requests: DataFrame) -> DataFrame:
     return out.select("request_id", *[c for c in per_period.columns if c not in PERIOD_KEYS])
 
 
-def period_items(days: DataFrame, requests: DataFrame) -> DataFrame:
+def period_items(running: DataFrame, requests: DataFrame) -> DataFrame:
     """Totals per (period, kind, dimension, item) over the period's advertiser and days.
 
     Exact partner match (no trimming); unknown advertisers and empty periods
     give nothing. Requests sharing a period are computed once.
     """
-    # Range join bucketed by month: a day row falls in exactly one month, a period is repeated
-    # for each month it spans, so the equi-join keys spread a busy advertiser over its months.
-    periods = request_periods(requests).filter(F.col("_p_start") <= F.col("_p_end"))
-    months = F.sequence(F.trunc("_p_start", "month"), F.trunc("_p_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    periods = periods.withColumn("_month", F.explode(months))
-    days = days.withColumn("_month", F.trunc("date", "month"))
-    cond = (
-        (F.col("_p_partner") == F.col("partner"))
-        & (periods["_month"] == days["_month"])
-        & F.col("date").between(F.col("_p_start"), F.col("_p_end"))
-    )
-    j = periods.join(days, cond)
-    agg = j.groupBy(*PERIOD_KEYS, "kind", "dimension", "item").agg(
-        F.sum("row_count").alias("row_count"), *[p for m in MEASURES for p in merge_sum_parts(m)]
-    )
-    parts = [f"{m}_{p}" for m in MEASURES for p in ("s", "b", "n")]
-    return agg.select(
-        *PERIOD_KEYS, "kind", "dimension", "item", "row_count", *[parts_total(m).alias(m) for m in MEASURES], *parts
+    periods = request_periods(requests)
+    spans = periods.select("*", F.col("_p_partner").alias("partner"), F.lit("period").alias("name"),
+                           F.col("_p_start").alias("start"), F.col("_p_end").alias("end"))
+    return between(running, spans, PERIOD_KEYS).select(
+        *PERIOD_KEYS, "kind", "dimension", "item", "row_count", *[parts_total(m).alias(m) for m in MEASURES]
     ).withColumn("cost_per_lead", ratio_or_null("spend", "leads"))
 
 
-def period_overall(items: DataFrame) -> DataFrame:
-    """Per period: row count and exact leads / spend totals of the period's rows.
+def period_changes(running: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request and item: totals of the period and of the equally long one before it.
 
-    Every row has exactly one 'locations' list, so that dimension's whole-list
-    totals partition the rows.
+    Items with rows in either period are there, so new and gone ones are too.
     """
-    loc = items.filter((F.col("kind") == COMBINATION) & (F.col("dimension") == "locations"))
-    agg = loc.groupBy(*PERIOD_KEYS).agg(
-        F.sum("row_count").alias("row_count"), *merge_sum_parts("leads"), *merge_sum_parts("spend")
-    )
-    return agg.select(
-        *PERIOD_KEYS, "row_count", parts_total("leads").alias("total_leads"), parts_total("spend").alias("total_spend")
-    ).withColumn("cost_per_lead", ratio_or_null("total_spend", "total_leads"))
+    req = valid_requests(requests)
+    days = F.datediff("end_date", "start_date") + 1
+    spans = req.select("request_id", "partner", F.explode(F.array(
+        F.struct(F.lit("now").alias("name"), F.col("start_date").alias("start"), F.col("end_date").alias("end")),
+        F.struct(F.lit("before").alias("name"), F.date_sub("start_date", days).alias("start"),
+                 F.date_sub("start_date", 1).alias("end")))).alias("_s")).select("request_id", "partner", "_s.*")
+    found = between(running, spans, ["request_id"])
+    of = lambda m, name: F.coalesce(F.sum(F.when(F.col("name") == name, parts_total(m))), F.lit(0.0))  # one row each
+    out = found.groupBy("request_id", "dimension", F.col("item").alias("entity")).agg(
+        *[of(m, "now").alias(m) for m in MEASURES], *[of(m, "before").alias(f"previous_{m}") for m in MEASURES])
+    return out.withColumns({
+        "cost_per_lead": ratio_or_null("spend", "leads"),
+        "previous_cost_per_lead": ratio_or_null("previous_spend", "previous_leads"),
+        "leads_change": F.col("leads") - F.col("previous_leads")})

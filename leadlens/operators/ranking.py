@@ -21,6 +21,11 @@ def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col:
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)
 
 
+def rank_within(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Number all rows of each key group from 1 in `order`, as `rank`."""
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+
+
 def rank_by_leads(df: DataFrame, keys: list[str], item: str, n: int = 10) -> DataFrame:
     """Top n items per key by leads descending, ties to the smaller item text."""
     return top_n(df, keys, [F.col("leads").desc(), F.col(item).asc()], n)

@@ -16,7 +16,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions import dates, numbers, text
-from leadlens.operators import cleaning
+from leadlens.operators import cleaning, periods
 from leadlens.operators.attribution import entity_rows
 from leadlens.operators.cleaning import clean_lines
 from leadlens.sources.sinks import current_version_path, scoped, write_version
@@ -29,6 +29,9 @@ CLEANING_CODE = hashlib.sha1(
     "".join(inspect.getsource(m) for m in (text, numbers, dates, cleaning)).encode("utf-8")
 ).hexdigest()[:10]
 
+RUNNING_TABLE = "running_totals"
+RUNNING_CODE = hashlib.sha1((CLEANING_CODE + inspect.getsource(periods)).encode("utf-8")).hexdigest()[:10]
+
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Short digest of a dataset's total size, file count and modification time."""
@@ -51,6 +54,16 @@ def cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals by day of every item of the cleaned rows (materialized per input version, as those are)."""
+    source = f"{base_dir.rstrip('/')}/campaign_export.parquet"
+    name = scoped(base_dir, f"{RUNNING_TABLE}/fp={input_fingerprint(spark, source)}-{RUNNING_CODE}")
+    path = current_version_path(spark, name)
+    if path is None:
+        path = write_version(periods.running_items(periods.day_items(cleaned_rows(spark, base_dir))), name)
+    return spark.read.parquet(path)
+
+
 def entity_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attributed list items plus ad rows: the input of every per-entity job."""
     return entity_rows(cleaned_rows(spark, base_dir))

@@ -123,7 +123,7 @@ def ingest_campaign_export(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns one row: row_count and latest_date (yyyy-MM-dd).
     """
     cleaning.require_columns(read_table(spark, base_dir, "campaign_export"))
-    rows = cleaned_rows(spark, base_dir).select(*cleaning.CLEAN_COLUMNS)
+    rows = cleaning.clean_lines(read_export(spark, base_dir)).select(*cleaning.CLEAN_COLUMNS)
     campaign_path = write_version(rows, scoped(base_dir, CAMPAIGN_TABLE))
     campaign = spark.read.parquet(campaign_path)
     write_version(attribute_dimensions(campaign).select(*ATTRIBUTED_COLUMNS), scoped(base_dir, ATTRIBUTED_TABLE),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import periods, ranking, totals
-from leadlens.plans.common import cleaned_rows
+from leadlens.functions.numbers import extreme_total
+from leadlens.plans.common import running_totals
 from leadlens.plans.reference_sql import with_inputs
 from leadlens.session import materialize
 from leadlens.sources.tables import read_report_requests
@@ -18,8 +19,8 @@ PK = periods.PERIOD_KEYS
 
 
 def _period(spark: SparkSession, base_dir: str, kinds) -> DataFrame:
-    rows = cleaned_rows(spark, base_dir)
-    return periods.period_items(periods.day_items(rows, kinds), read_report_requests(spark, base_dir))
+    running = running_totals(spark, base_dir).where(F.col("kind").isin(*kinds))
+    return periods.period_items(running, read_report_requests(spark, base_dir))
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def _summaries(items: DataFrame) -> DataFrame:
     combos = items.filter(F.col("kind") == periods.COMBINATION).withColumnRenamed("item", "key")
     ads = items.filter((F.col("kind") == periods.AD) & (F.col("item") != "")).withColumnRenamed("item", "key")
     best = totals.best_of(combos.unionByName(ads), [*PK, "dimension"], "key")
-    overall = periods.period_overall(items)
+    overall = items.filter(F.col("kind") == periods.ALL).select(
+        *PK, "row_count", F.col("leads").alias("total_leads"), F.col("spend").alias("total_spend"), "cost_per_lead")
     dims = overall.select("*", F.explode(F.array(*[F.lit(d) for d in (*PERIOD_DIMS, "ad")])).alias("dimension"))
     return dims.join(best, [*PK, "dimension"], "left").select(
         *PK, "dimension", "row_count", "total_leads", "total_spend", "cost_per_lead",
@@ -126,7 +128,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY request_id, dimension ORDER BY c
 
 def period_dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: location, audience and ad summaries of the period with the record count."""
-    per_period = _summaries(materialize(_period(spark, base_dir, (periods.COMBINATION, periods.AD))))
+    per_period = _summaries(materialize(_period(spark, base_dir, (periods.COMBINATION, periods.AD, periods.ALL))))
     return periods.attach_requests(per_period, _requests(spark, base_dir))
 
 
@@ -152,44 +154,113 @@ LEFT JOIN best b ON b.request_id = t.request_id AND b.dimension = d.dimension AN
 """)
 
 
-def partner_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every chart dataset and summary of each report request's period, as one long table.
-
-    section 'top_entities' (rank, item = entity), 'combinations' (rank = idx,
-    item = whole list, label), 'top_ads' (rank, item = ad) and 'summary'
-    (one row per dimension: item = best list or ad with its figures in
-    leads/spend/goals/cost_per_lead, totals in total_*; record_count).
-    All sections come from one scan and one pre-aggregation of the rows,
-    computed once and checkpointed before the sections branch off.
+REPORT_COLUMNS = ("section", "dimension", "rank", "item", "label", "leads", "spend", "goals", "cost_per_lead")
+
+
+def report_rows(running: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every chart dataset and summary of each request's period, as one long table.
+
+    Sections: 'report' (one row per request with the period's totals),
+    'top_entities' (item = entity), 'combinations' (rank and label count the
+    whole lists from 0), 'top_ads' (item = ad) and 'best' (per dimension the
+    whole list or ad with the most leads). Every row carries the request's
+    dates, the number of rows in its period and a status: 'ok', 'invalid
+    dates' (one missing, or the end before the start), 'unknown partner' or
+    'no rows'; only the 'report' row is there unless the status is 'ok'.
     """
-    items = materialize(_period(spark, base_dir, periods.KINDS))
-    cols = [*PK, "section", "dimension", "rank", "item", "label", "leads", "spend", "goals",
-            "cost_per_lead", "total_leads", "total_spend", "total_cost_per_lead", "record_count"]
-    none_d, none_s, none_l = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("long")
-    top_e = _top_entities(items).select(
-        *PK, F.lit("top_entities").alias("section"), "dimension", "rank", F.col("entity").alias("item"),
-        none_s.alias("label"), "leads", "spend", "goals", "cost_per_lead",
-        none_d.alias("total_leads"), none_d.alias("total_spend"), none_d.alias("total_cost_per_lead"),
-        none_l.alias("record_count"),
-    )
-    combos = _combinations(items).select(
-        *PK, F.lit("combinations").alias("section"), "dimension", F.col("idx").alias("rank"),
-        F.col("combination").alias("item"), "label", "leads", "spend", "goals", "cost_per_lead",
-        none_d.alias("total_leads"), none_d.alias("total_spend"), none_d.alias("total_cost_per_lead"),
-        none_l.alias("record_count"),
-    )
-    ads = _top_ads(items).select(
-        *PK, F.lit("top_ads").alias("section"), F.lit("ad").alias("dimension"), "rank",
-        F.col("ad").alias("item"), none_s.alias("label"), "leads", "spend", "goals", "cost_per_lead",
-        none_d.alias("total_leads"), none_d.alias("total_spend"), none_d.alias("total_cost_per_lead"),
-        none_l.alias("record_count"),
-    )
-    summary = _summaries(items).select(
-        *PK, F.lit("summary").alias("section"), "dimension", F.lit(None).cast("int").alias("rank"),
-        F.col("best").alias("item"), none_s.alias("label"), F.col("best_leads").alias("leads"),
-        none_d.alias("spend"), F.col("best_goals").alias("goals"), F.col("best_cost_per_lead").alias("cost_per_lead"),
-        "total_leads", "total_spend", F.col("cost_per_lead").alias("total_cost_per_lead"),
-        F.col("row_count").alias("record_count"),
-    )
-    per_period = top_e.unionByName(combos).unionByName(ads).unionByName(summary).select(*cols)
-    return periods.attach_requests(per_period, _requests(spark, base_dir))
+    items = materialize(periods.period_items(running, requests))
+    known = running.where(F.col("kind") == periods.ALL).select(F.col("partner").alias("_p_partner")).distinct()
+    none = F.lit(None).cast("string")
+    parts = [
+        _top_entities(items).select(*PK, F.lit("top_entities").alias("section"), "dimension", "rank",
+                                    F.col("entity").alias("item"), none.alias("label"), *REPORT_COLUMNS[5:]),
+        _combinations(items).select(*PK, F.lit("combinations").alias("section"), "dimension", F.col("idx").alias("rank"),
+                                    F.col("combination").alias("item"), "label", *REPORT_COLUMNS[5:]),
+        _top_ads(items).select(*PK, F.lit("top_ads").alias("section"), F.lit("ad").alias("dimension"), "rank",
+                               F.col("ad").alias("item"), none.alias("label"), *REPORT_COLUMNS[5:]),
+        ranking.rank_by_leads(
+            items.where(F.col("kind").isin(periods.COMBINATION, periods.AD) & ((F.col("kind") != periods.AD) | (F.col("item") != ""))),
+            [*PK, "dimension"], "item", 1).select(*PK, F.lit("best").alias("section"), "dimension", "rank", "item",
+                                                  none.alias("label"), *REPORT_COLUMNS[5:]),
+    ]
+    sections = parts[0]
+    for part in parts[1:]:
+        sections = sections.unionByName(part)
+    overall = items.where(F.col("kind") == periods.ALL).select(*PK, "row_count", *REPORT_COLUMNS[5:])
+    asked = requests.select("request_id", F.col("partner").alias("_p_partner"), F.col("start_date").alias("_p_start"),
+                            F.col("end_date").alias("_p_end"))
+    status = (F.when(~F.coalesce(F.col("_p_start") <= F.col("_p_end"), F.lit(False)), "invalid dates")
+              .when(F.col("_known").isNull(), "unknown partner").when(F.col("row_count").isNull(), "no rows").otherwise("ok"))
+    heads = asked.join(known.withColumn("_known", F.lit(True)), "_p_partner", "left").join(overall, PK, "left").select(
+        "request_id", *PK, F.lit("report").alias("section"), F.lit("all").alias("dimension"), F.lit(0).alias("rank"),
+        none.alias("item"), none.alias("label"), *REPORT_COLUMNS[5:], status.alias("status"),
+        F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count"))
+    heads = materialize(heads)
+    body = heads.where("status = 'ok'").select("request_id", *PK, "status", "row_count").join(sections, PK)
+    out = heads.unionByName(body.select(heads.columns))
+    return out.select("request_id", *REPORT_COLUMNS, "status", "row_count",
+                      F.col("_p_start").alias("start_date"), F.col("_p_end").alias("end_date"))
+
+
+def partner_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full report of every request over the exported rows (see `report_rows`)."""
+    return report_rows(running_totals(spark, base_dir), _requests(spark, base_dir))
+
+
+def period_entity_prefix_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals by day of every location, audience and ad; values from 1e15 up are summed apart."""
+    rows = running_totals(spark, base_dir).where(
+        (F.col("kind") == periods.ENTITY) | ((F.col("kind") == periods.AD) & (F.col("item") != "")))
+    return rows.select(
+        "partner", "dimension", F.col("item").alias("entity"), "date", "row_count",
+        *[F.col(m).cast("double").alias(m) for m in periods.MEASURES],
+        *[extreme_total(m).alias(f"extreme_{m}") for m in periods.MEASURES])
+
+
+_SPLIT_SUMS = ", ".join(
+    [f"CAST(sum(sum(CASE WHEN abs({m}) < 1e15 THEN CAST({m} AS DECIMAL(28,12)) ELSE 0 END)) OVER w AS DOUBLE) AS {m}"
+     for m in periods.MEASURES]
+    + [f"CAST(sum(sum(CASE WHEN abs({m}) >= 1e15 THEN CAST({m} AS DECIMAL(38,0)) ELSE 0 END)) OVER w AS DOUBLE) AS extreme_{m}"
+       for m in periods.MEASURES])
+
+PERIOD_ENTITY_PREFIX_TOTALS_SQL = with_inputs(f"""
+SELECT partner, dimension, entity, date, CAST(sum(count(*)) OVER w AS BIGINT) AS row_count, {_SPLIT_SUMS}
+FROM entity_input GROUP BY partner, dimension, entity, date
+WINDOW w AS (PARTITION BY partner, dimension, entity ORDER BY date)
+""")
+
+
+def compare_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed against the preceding period of equal length, overall and per location, audience and ad."""
+    running = running_totals(spark, base_dir).where(
+        (F.col("kind") != periods.COMBINATION) & ((F.col("kind") != periods.AD) | (F.col("item") != "")))
+    changes = periods.period_changes(running, _requests(spark, base_dir))
+    ranked = ranking.rank_within(changes, ["request_id", "dimension"], [F.abs("leads_change").desc(), F.col("entity")])
+    return ranked.select(
+        "request_id", "dimension", "entity", "rank", "leads", "spend", "goals", "cost_per_lead", "previous_leads",
+        "previous_spend", "previous_goals", "previous_cost_per_lead", "leads_change")
+
+
+def _side(m: str, inside: str) -> str:
+    return (f"coalesce(sum(CASE WHEN {inside} AND abs({m}) < 1e15 THEN CAST({m} AS DECIMAL(28,12)) END), 0)::DOUBLE + "
+            f"coalesce(sum(CASE WHEN {inside} AND abs({m}) >= 1e15 THEN CAST({m} AS DECIMAL(38,0)) END), 0)::DOUBLE")
+
+
+_NOW, _BEFORE = "date >= start_date", "date < start_date"
+
+COMPARE_PERIODS_SQL = with_inputs(_REQ + f"""
+, x AS (SELECT partner, dimension, entity, date, leads, spend, goals FROM entity_input
+        UNION ALL SELECT partner, 'all', '', date, leads, spend, goals FROM cleaned),
+t AS (SELECT request_id, dimension, entity,
+             {', '.join(f'{_side(m, _NOW)} AS {m}, {_side(m, _BEFORE)} AS previous_{m}' for m in periods.MEASURES)}
+      FROM q JOIN x ON x.partner = q.partner AND start_date <= end_date AND date <= end_date
+           AND date >= start_date - CAST(end_date - start_date + 1 AS INTEGER)
+      GROUP BY request_id, dimension, entity)
+SELECT request_id, dimension, entity,
+       CAST(row_number() OVER (PARTITION BY request_id, dimension ORDER BY abs(leads - previous_leads) DESC, entity) AS INTEGER) AS rank,
+       leads, spend, goals, CASE WHEN leads > 0 THEN spend / leads END AS cost_per_lead,
+       previous_leads, previous_spend, previous_goals,
+       CASE WHEN previous_leads > 0 THEN previous_spend / previous_leads END AS previous_cost_per_lead,
+       leads - previous_leads AS leads_change
+FROM t
+""")

@@ -249,10 +249,11 @@ def score_sql_body(source: str, keys: str, order: str, extra: str = "") -> str:
     inf = "CAST('inf' AS DOUBLE)"
     step = f"{ext_ratio_sql('leads', 'pl')} - 1"
     comps = f"""
-    CASE WHEN mx <> 0 THEN greatest(least(mean / mx, 1), 0) END AS lead_volume,
+    CASE WHEN {ext_ratio_sql('mean', 'mx')} IS NOT NULL
+         THEN greatest(least({ext_ratio_sql('mean', 'mx')}, 1), 0) END AS lead_volume,
     {ext_ratio_sql('1.0', '1.0 + ' + ext_ratio_sql('cpl_mean', 'cpl_min'))} AS cost_efficiency,
     rate_mean AS goal_rate,
-    CASE WHEN mean <> 0 THEN {ext_ratio_sql('1.0', '1.0 + sd / mean')} END AS consistency,
+    {ext_ratio_sql('1.0', '1.0 + ' + ext_ratio_sql('sd', 'mean'))} AS consistency,
     1 + g AS growth"""
     total = ("100 * (0.25 * lead_volume + 0.25 * cost_efficiency + 0.20 * goal_rate"
              " + 0.15 * consistency + 0.15 * growth)")

@@ -15,7 +15,7 @@ EXPORT_TEXT_COLUMNS = (
     "locations", "primary_target", "secondary_target", "ad",
     "cost_per_lead", "impressions",
 )
-OPTIONAL_COLUMNS = ("cost_per_lead", "impressions")
+REQUIRED_COLUMNS = ("date", "partner", "leads", "spend", "goals")
 EXPORT_COLUMNS = ("line_id", "export_file", "exported_at", "line_no", *EXPORT_TEXT_COLUMNS)
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,9 +37,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """campaign_export: one row per landed export line, every value still text; missing optional columns are null."""
+    """campaign_export: one row per landed export line, every value still text; absent optional columns are null."""
     raw = read_table(spark, base_dir, "campaign_export")
-    absent = {c: F.lit(None).cast("string") for c in OPTIONAL_COLUMNS if c not in raw.columns}
+    absent = {c: F.lit(None).cast("string") for c in EXPORT_TEXT_COLUMNS
+              if c not in REQUIRED_COLUMNS and c not in raw.columns}
     return spread(raw.withColumns(absent).select(*EXPORT_COLUMNS))
 
 

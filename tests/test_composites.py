@@ -33,14 +33,34 @@ def test_partner_report_sections(spark, sf_dir):
     ads = rep.filter(F.col("section") == "top_ads")
     assert row_diff(rows_of(ads, ["request_id", "rank", "item", "leads"]),
                     rows_of(reports.period_top_ads(spark, sf_dir), ["request_id", "rank", "ad", "leads"])) is None
-    summary = rep.filter(F.col("section") == "summary")
+    heads = rep.filter("section = 'report' AND status = 'ok'").select("request_id", "leads", "spend", "cost_per_lead")
+    best = rep.filter(F.col("section") == "best").select(
+        "request_id", "dimension", "row_count", "item", F.col("leads").alias("best_leads"), F.col("goals").alias("best_goals"))
+    # An advertiser whose ads are all blank has no best ad.
+    want = reports.period_dimension_summary(spark, sf_dir).where("best IS NOT NULL")
     assert row_diff(
-        rows_of(summary, ["request_id", "dimension", "record_count", "total_leads", "total_spend", "item", "leads"]),
-        rows_of(reports.period_dimension_summary(spark, sf_dir), ["request_id", "dimension", "row_count",
-                                                                  "total_leads", "total_spend", "best", "best_leads"]),
+        rows_of(heads.join(best, "request_id"), ["request_id", "dimension", "row_count", "leads", "spend", "cost_per_lead",
+                                                 "item", "best_leads", "best_goals"]),
+        rows_of(want, ["request_id", "dimension", "row_count", "total_leads", "total_spend", "cost_per_lead",
+                       "best", "best_leads", "best_goals"]),
     ) is None
 
 
+def test_every_request_has_a_report_row_with_its_dates_and_status(spark, sf_dir):
+    requests = {r.request_id: r for r in spark.read.parquet(f"{sf_dir}/report_requests.parquet").collect()}
+    heads = reports.partner_report(spark, sf_dir).where("section = 'report'").collect()
+    partners = {r.partner for r in totals.list_partners(spark, sf_dir).collect()}
+    assert sorted(r.request_id for r in heads) == sorted(requests)
+    for r in heads:
+        q = requests[r.request_id]
+        assert (r.start_date, r.end_date) == (q.start_date, q.end_date)
+        if not (q.start_date and q.end_date and q.start_date <= q.end_date):
+            assert r.status == "invalid dates" and r.row_count == 0
+        else:
+            assert (r.status == "unknown partner") == (q.partner not in partners)
+            assert (r.status == "ok") == (r.row_count > 0)
+
+
 def test_performance_analysis_sections(spark, sf_dir):
     pa = insights.performance_analysis(spark, sf_dir)
     score = pa.filter((F.col("section") == "score") & (F.col("item") == "score"))
@@ -101,10 +121,16 @@ def test_ensemble_blends_the_fitted_members(spark, sf_dir):
 
     members = forecasts.fitted_members(cleaned_rows(spark, sf_dir))
     assert {r.model for r in members.select("model").distinct().collect()} == {"trend", "pattern", "time_series"}
-    want = forecast.intervals(forecast.blend(members, read_model_weights(spark, sf_dir)))
+    stored = {(r.partner, r.model): r.weight for r in read_model_weights(spark, sf_dir).collect()}
+    sums = {}
+    for r in members.collect():
+        w = stored.get((r.partner, r.model), forecast.INITIAL_WEIGHTS[r.model])
+        have = sums.setdefault((r.partner, r.step), [0.0, 0.0, 0.0, 0.0])
+        for i, x in enumerate((1.0, r.leads, r.spend, r.goals)):
+            have[i] += w * x
+    want = [(*k, *(x / total for x in values)) for k, (total, *values) in sums.items()]
     got = forecasts.ensemble_lead_forecast(spark, sf_dir)
-    cols = ["partner", "step", "leads", "leads_lower", "leads_upper", "spend", "goals"]
-    assert row_diff(rows_of(got, cols), rows_of(want, cols)) is None
+    assert row_diff(rows_of(got, ["partner", "step", "leads", "spend", "goals"]), want, rel=1e-6) is None
     # Lower bounds are floored at 0 (a falling trend may forecast below it); upper bounds never are.
     assert got.filter("leads_lower < 0 OR leads_upper < leads").count() == 0
 

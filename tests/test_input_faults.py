@@ -2,7 +2,6 @@
 
 import csv
 import io
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,15 +21,15 @@ def test_ingest_names_every_missing_column(spark, sf_dir, tmp_path):
     assert "spend" in str(error.value) and "goals" in str(error.value)
     export.drop("impressions").write.parquet(f"{tmp_path}/b/campaign_export.parquet")
     assert ingest_campaign_export(spark, f"{tmp_path}/b").count() == 1
+    export.drop("secondary_target", "locations", "ad").write.parquet(f"{tmp_path}/c/campaign_export.parquet")
+    assert ingest_campaign_export(spark, f"{tmp_path}/c").first()["row_count"] > 40
 
 
 def test_quotes_inside_fields_are_text(spark):
     text = 'ad,size\n12" screen,a\n"x, ""y""",5" tile\n"two\nlines",b\n'
-    rows = spark.createDataFrame([(text,)], "t string").select(
-        F.explode(F.regexp_extract_all("t", F.lit(uploads.RECORD_RE), F.lit(0))).alias("r")).select(
-        F.regexp_extract_all(F.concat(F.lit(","), "r"), F.lit(uploads.FIELD_RE), F.lit(1)).alias("f")).collect()
-    plain = [[re.sub('""', '"', f[1:-1]) if f.startswith('"') else f for f in r["f"]] for r in rows]
-    assert plain == list(csv.reader(io.StringIO(text)))
+    files = spark.createDataFrame([(1, bytearray(text.encode()))], "file_id long, content binary")
+    rows = uploads.csv_rows(files).orderBy("record_no").collect()
+    assert [r["fields"] for r in rows] == list(csv.reader(io.StringIO(text)))
 
 
 def test_short_histories_keep_all_lags(spark):
@@ -50,5 +49,5 @@ def test_damaged_files_do_not_stop_others(spark):
     files = [(1, b"\xef\xbb\xbfdate,ad\n1,a\xffb\n"), (2, b"\xff\xfe" + "date,ad\n2,c".encode("utf-16-le") + b"d"),
              (3, b"date,ad\n3,e\n")]
     parsed = uploads.parse_uploads(spark.createDataFrame([(i, bytearray(b)) for i, b in files], "file_id long, content binary"))
-    assert {(r.file_id, r.date, r.ad) for r in uploads.records(parsed).collect()} == {
+    assert {(r.file_id, r.date, r.ad) for r in uploads.records(*parsed).collect()} == {
         (1, "1", "a\ufffdb"), (2, "2", "c\ufffd"), (3, "3", "e")}

@@ -53,6 +53,8 @@ CASES = {
     "blend_forecasts": (forecasts.blend_forecasts, forecasts.BLEND_FORECASTS_SQL),
     "forecast_intervals": (forecasts.forecast_intervals, forecasts.FORECAST_INTERVALS_SQL),
     "inverse_error_weights": (forecasts.inverse_error_weights, forecasts.INVERSE_ERROR_WEIGHTS_SQL),
+    "period_entity_prefix_totals": (reports.period_entity_prefix_totals, reports.PERIOD_ENTITY_PREFIX_TOTALS_SQL),
+    "compare_periods": (reports.compare_periods, reports.COMPARE_PERIODS_SQL),
     "period_top_entities": (reports.period_top_entities, reports.PERIOD_TOP_ENTITIES_SQL),
     "period_top_ads": (reports.period_top_ads, reports.PERIOD_TOP_ADS_SQL),
     "period_combination_totals": (reports.period_combination_totals, reports.PERIOD_COMBINATION_TOTALS_SQL),
