@@ -23,6 +23,25 @@ INITIAL_WEIGHTS = {"time_series": 0.5, "trend": 0.3, "pattern": 0.2}
 Z_95 = 1.959963984540054
 
 
+def with_horizon(per_partner: DataFrame, horizon: int | DataFrame) -> DataFrame:
+    """Add `horizon`: one number for all, or each advertiser's own from a table (partner, horizon)."""
+    if isinstance(horizon, int):
+        return per_partner.withColumn("horizon", F.lit(horizon))
+    return per_partner.join(horizon.select("partner", "horizon"), "partner")
+
+
+def with_steps(per_partner: DataFrame, horizon: int | DataFrame) -> DataFrame:
+    """Repeat every advertiser's row for steps 1 to its horizon."""
+    steps = F.explode(F.sequence(F.lit(1), F.col("horizon"))).alias("step")
+    return with_horizon(per_partner, horizon).select(*per_partner.columns, steps)
+
+
+def request_steps(requests: DataFrame, default_horizon: int = 7) -> DataFrame:
+    """(request_id, partner, horizon) of the requests that ask for at least one step."""
+    h = F.coalesce(F.col("forecast_days"), F.lit(default_horizon)).cast("int")
+    return requests.select("request_id", "partner", h.alias("horizon")).where("horizon > 0")
+
+
 def mean_band(rows: DataFrame, requests: DataFrame, history: int = 30, sigmas: float = 2.0,
               default_horizon: int = 7) -> DataFrame:
     """Flat forecast per request: mean leads of the advertiser's last `history` rows, +-`sigmas` band.
@@ -156,7 +175,7 @@ def inverse_error_weights(members: DataFrame, actuals: DataFrame) -> DataFrame:
     return err.withColumn("weight", weight)
 
 
-def trend_members(rows: DataFrame, history: int = 30, steps: int = 7) -> DataFrame:
+def trend_members(rows: DataFrame, history: int = 30, steps: int | DataFrame = 7) -> DataFrame:
     """'trend' member: least-squares line of each measure on position 1..m over the last `history`
     rows, extrapolated to m+1..m+steps; variance = residual sum of squares of leads / (m - 2)."""
     recent = last_rows(rows.select("partner", *DEFAULT_ORDER, *MEASURES), ["partner"], history)
@@ -173,7 +192,7 @@ def trend_members(rows: DataFrame, history: int = 30, steps: int = 7) -> DataFra
         F.first("m").alias("m"), *[F.first(f"a_{x}").alias(f"a_{x}") for x in MEASURES],
         *[F.first(f"b_{x}").alias(f"b_{x}") for x in MEASURES], F.sum(resid).alias("rss"),
     )
-    out = agg.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+    out = with_steps(agg, steps)
     at = F.col("m") + F.col("step")
     return out.select(
         "partner", F.lit("trend").alias("model"), "step",
@@ -183,16 +202,14 @@ def trend_members(rows: DataFrame, history: int = 30, steps: int = 7) -> DataFra
     )
 
 
-def pattern_members(rows: DataFrame, steps: int = 7) -> DataFrame:
+def pattern_members(rows: DataFrame, steps: int | DataFrame = 7) -> DataFrame:
     """'pattern' member: per step, the advertiser's mean of each measure over all rows on the
     weekday of (latest date + step), 0 when none; variance = sample variance of those leads."""
     by_day = rows.groupBy("partner", F.weekday("date").alias("wd")).agg(
         *[stable_avg(x).alias(f"mean_{x}") for x in MEASURES], F.var_samp("leads").alias("var_leads")
     )
     latest = rows.groupBy("partner").agg(F.max("date").alias("d"))
-    wanted = latest.select(
-        "partner", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"), "d"
-    ).withColumn("wd", F.weekday(F.date_add("d", F.col("step"))))
+    wanted = with_steps(latest, steps).withColumn("wd", F.weekday(F.date_add("d", F.col("step"))))
     j = wanted.join(by_day, ["partner", "wd"], "left")
     return j.select(
         "partner", F.lit("pattern").alias("model"), "step",

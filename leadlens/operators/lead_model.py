@@ -6,25 +6,30 @@ fitted by ridge least squares on standardized features, in closed form.
 Everything the fit needs -
 X'X, X'y and y'y over all training pairs - is a sum, so Spark aggregates it
 per (advertiser, horizon) with partial aggregation; no advertiser's history
-is ever gathered in one task. Only the small normal-equation systems (one
-per advertiser and horizon, 9 x 9) are solved with NumPy inside tasks.
+is ever gathered in one task. Only the small normal-equation systems (9 x 9,
+seven per advertiser) are solved with NumPy inside tasks.
 
-Rows whose values reach 1e15 (clipped junk such as '1e40') are left out of
-training pairs: a single one would dominate every squared sum. Where no model
-can be fitted or applied, the mean of the advertiser's last rows stands in, so
-every advertiser gets every step.
+Forecasts beyond a week are rolled forward: the week just forecast takes the
+place of the latest results, and the same seven models give the next week.
+
+Values are clipped to 1e9 first, so that junk such as '1e40' cannot drown all
+other results in the squared sums. Where no model can be fitted, the mean of
+the advertiser's last rows stands in, so every advertiser gets every step.
 """
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.numbers import clip
 from leadlens.operators.sequence import DEFAULT_ORDER, last_rows, with_lookback
+from leadlens.operators.forecast import with_horizon, with_steps
 from leadlens.operators.timeseries import rolling_features
 
 FEATURES = ("leads", "spend", "goals", "leads_ma_7", "leads_ma_30", "leads_std_7", "sin_7_1", "cos_7_1")
@@ -32,7 +37,9 @@ TARGETS = ("leads", "spend", "goals")
 HORIZON = 7
 # Ridge penalty on standardized features (relative to the per-pair variance).
 RIDGE = 1e-3
-USABLE_BELOW = 1e15
+LARGEST = 1e9
+# Standardized features of rolled-forward weeks stay within this many deviations, so that no long forecast runs away.
+FARTHEST = 5.0
 
 OUTPUT_SCHEMA = (
     "partner string, model string, step int, leads double, spend double, goals double, variance double, "
@@ -40,9 +47,13 @@ OUTPUT_SCHEMA = (
 )
 
 
+def _clipped(rows: DataFrame) -> DataFrame:
+    return rows.select("partner", *DEFAULT_ORDER, *[clip(t, LARGEST).alias(t) for t in TARGETS])
+
+
 def feature_rows(rows: DataFrame) -> DataFrame:
     """Per cleaned row: partner, order columns, the targets and the model features."""
-    base = rows.select("partner", *DEFAULT_ORDER, *TARGETS)
+    base = _clipped(rows)
     feats = rolling_features(base, windows=(7, 30))
     angle = F.lit(2 * math.pi / 7) * F.dayofyear("date").cast("double")
     return feats.select(
@@ -51,15 +62,8 @@ def feature_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _usable(cols: list[Column]) -> Column:
-    ok = F.lit(True)
-    for c in cols:
-        ok = ok & c.isNotNull() & (F.abs(c) < F.lit(USABLE_BELOW))
-    return ok
-
-
 def training_pairs(features: DataFrame) -> DataFrame:
-    """(partner, h, x = [1, features of row t], y = targets of row t + h) for every usable pair."""
+    """(partner, h, x = [1, features of row t], y = targets of row t + h) for every pair."""
 
     def lags(w):
         return {f"_x{h}_{i}": F.lag(f, h).over(w) for h in range(1, HORIZON + 1) for i, f in enumerate(FEATURES)}
@@ -75,8 +79,7 @@ def training_pairs(features: DataFrame) -> DataFrame:
     out = lagged.select("partner", *TARGETS, F.explode(pairs).alias("p")).select(
         "partner", F.col("p.h").alias("h"), F.col("p.x").alias("x"), *TARGETS
     )
-    k = len(FEATURES) + 1
-    return out.filter(_usable([F.col("x")[i] for i in range(k)] + [F.col(t) for t in TARGETS]))
+    return out.where(F.col("x")[1].isNotNull())  # null where there is no row h rows earlier
 
 
 def normal_equations(pairs: DataFrame) -> DataFrame:
@@ -90,78 +93,91 @@ def normal_equations(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("partner", "h").agg(*aggs)
 
 
-def _solver(k: int, targets: tuple[str, ...], ridge: float):
-    """mapInPandas function: solve each (partner, h) system and predict from the latest features.
+def _fit(r: dict, k: int) -> tuple:
+    """One ridge system: feature means, inverse deviations, (mean, weights) per target and the leads' error variance.
 
     Means and covariances of the features come from the sums, features are
     standardized (constant ones get no weight), and the ridge system
     (Z'Z/n + ridge I) b = Z'(y - mean y)/n is solved per target.
     """
-
-    def solve(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                r = row._asdict()
-                n = float(r["n"])
-                p = k - 1
-                sx = np.array([r[f"xx_0_{j}"] for j in range(1, k)])
-                sxx = np.zeros((p, p))
-                for i in range(1, k):
-                    for j in range(i, k):
-                        sxx[i - 1, j - 1] = sxx[j - 1, i - 1] = r[f"xx_{i}_{j}"]
-                mean = sx / n
-                cov = sxx / n - np.outer(mean, mean)
-                sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-                live = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
-                inv = np.where(live, 1.0 / np.where(live, sd, 1.0), 0.0)
-                gram = cov * np.outer(inv, inv) + ridge * np.eye(p)
-                last = np.array([r[f"f_{j}"] for j in range(p)])
-                z_last = (last - mean) * inv
-                preds, variance = {}, None
-                for t in targets:
-                    y_mean = r[f"xy_{t}_0"] / n
-                    sxy = np.array([r[f"xy_{t}_{j}"] for j in range(1, k)])
-                    c = (sxy / n - mean * y_mean) * inv
-                    b = np.linalg.solve(gram, c)
-                    preds[t] = float(y_mean + z_last @ b)
-                    if t == "leads":
-                        syy = r[f"yy_{t}"] / n - y_mean * y_mean
-                        rss = n * (syy - 2 * b @ c + b @ (gram - ridge * np.eye(p)) @ b)
-                        dof = n - k
-                        variance = float(max(rss, 0.0) / dof) if dof > 0 else None
-                out.append({
-                    "partner": r["partner"], "model": "time_series", "step": int(r["h"]),
-                    **preds, "variance": variance,
-                    "factors": ["linear sequence model", f"{int(n)} training pairs"],
-                })
-            yield pd.DataFrame(out, columns=["partner", "model", "step", *targets, "variance", "factors"])
-
-    return solve
-
-
-def recent_means(rows: DataFrame, n: int = 7) -> DataFrame:
-    """Per advertiser and step, a member row holding the means of its last n rows; junk values are left out."""
-    recent = last_rows(rows.select("partner", *DEFAULT_ORDER, *TARGETS), ["partner"], n)
-    means = recent.groupBy("partner").agg(
-        *[F.coalesce(F.avg(F.when(_usable([F.col(t)]), F.col(t))), F.lit(0.0)).alias(t) for t in TARGETS])
+    n, p = float(r["n"]), k - 1
+    sx = np.array([r[f"xx_0_{j}"] for j in range(1, k)])
+    sxx = np.zeros((p, p))
+    for i in range(1, k):
+        for j in range(i, k):
+            sxx[i - 1, j - 1] = sxx[j - 1, i - 1] = r[f"xx_{i}_{j}"]
+    mean = sx / n
+    cov = sxx / n - np.outer(mean, mean)
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    live = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
+    inv = np.where(live, 1.0 / np.where(live, sd, 1.0), 0.0)
+    gram = cov * np.outer(inv, inv) + RIDGE * np.eye(p)
+    lines, variance = {}, None
+    for t in TARGETS:
+        y_mean = r[f"xy_{t}_0"] / n
+        c = (np.array([r[f"xy_{t}_{j}"] for j in range(1, k)]) / n - mean * y_mean) * inv
+        b = np.linalg.solve(gram, c)
+        lines[t] = (y_mean, b)
+        if t == "leads" and n > k:
+            syy = r[f"yy_{t}"] / n - y_mean * y_mean
+            rss = n * (syy - 2 * b @ c + b @ (gram - RIDGE * np.eye(p)) @ b)
+            variance = float(max(rss, 0.0) / (n - k))
+    return mean, inv, lines, variance
+
+
+def _next_week(last: np.ndarray, week: list[dict], date: datetime.date) -> np.ndarray:
+    """The model features after a forecast week that ends on `date`."""
+    leads = np.array([day["leads"] for day in week])
+    of = dict(zip(FEATURES, last))
+    angle = 2 * math.pi / 7 * date.timetuple().tm_yday
+    return np.array([
+        *(week[-1][t] for t in TARGETS), leads.mean(), of["leads_ma_30"] + 7 / 30 * (leads.mean() - of["leads_ma_30"]),
+        leads.std(ddof=1), math.sin(angle), math.cos(angle)])
+
+
+def _forecast_partner(systems: pd.DataFrame) -> pd.DataFrame:
+    """All steps of one advertiser from its (up to seven) fitted systems."""
+    rows = systems.sort_values("h").to_dict("records")
+    models = {int(r["h"]): (_fit(r, len(FEATURES) + 1), int(r["n"])) for r in rows}
+    first, out = rows[0], []
+    last, date = np.array([first[f"f_{j}"] for j in range(len(FEATURES))], float), first["last_date"]
+    for start in range(0, int(first["horizon"]), HORIZON):
+        week = []
+        for h, ((mean, inv, lines, variance), n) in models.items():
+            z = (last - mean) * inv
+            z = np.clip(z, -FARTHEST, FARTHEST) if start else z
+            week.append({t: float(y + z @ b) for t, (y, b) in lines.items()})
+            if start + h <= first["horizon"]:
+                out.append({"partner": first["partner"], "model": "time_series", "step": start + h, **week[-1], "variance": variance,
+                            "factors": ["linear sequence model", f"{n} training pairs"]})
+        if len(models) < HORIZON:  # too short a history to roll forward
+            break
+        date = min(date, datetime.date.max - datetime.timedelta(HORIZON)) + datetime.timedelta(HORIZON)
+        last = _next_week(last, week, date)
+    return pd.DataFrame(out, columns=["partner", "model", "step", *TARGETS, "variance", "factors"])
+
+
+def recent_means(rows: DataFrame, horizon: int | DataFrame = HORIZON, n: int = 7) -> DataFrame:
+    """Per advertiser and step, a member row holding the means of its last n rows."""
+    recent = last_rows(_clipped(rows), ["partner"], n)
+    means = recent.groupBy("partner").agg(*[F.avg(t).alias(t) for t in TARGETS])
     mean = F.struct(
         F.lit("time_series").alias("model"), *TARGETS, F.lit(None).cast("double").alias("variance"),
         F.array(F.lit("recent average")).alias("factors"))
-    return means.select("partner", mean.alias("_mean"), F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"))
+    return with_steps(means.select("partner", mean.alias("_mean")), horizon)
+
 
+def forecast(rows: DataFrame, horizon: int | DataFrame = HORIZON) -> DataFrame:
+    """Forecasts of leads, spend and goals per advertiser and step (member rows, model 'time_series').
 
-def forecast(rows: DataFrame) -> DataFrame:
-    """Seven-step forecasts of leads, spend and goals per advertiser (member rows, model 'time_series')."""
+    `horizon` is the number of steps, or a table (partner, horizon) with each advertiser's own.
+    """
     feats = feature_rows(rows)
-    eq = normal_equations(training_pairs(feats))
-    latest = last_rows(feats, ["partner"], 1).select(
-        "partner", *[F.col(f).alias(f"f_{i}") for i, f in enumerate(FEATURES)]
-    )
-    usable_latest = latest.filter(_usable([F.col(f"f_{i}") for i in range(len(FEATURES))]))
-    systems = eq.join(usable_latest, "partner")
-    fitted = systems.mapInPandas(_solver(len(FEATURES) + 1, TARGETS, RIDGE), OUTPUT_SCHEMA)
+    latest = with_horizon(last_rows(feats, ["partner"], 1), horizon).select(
+        "partner", F.col("date").alias("last_date"), "horizon", *[F.col(f).alias(f"f_{i}") for i, f in enumerate(FEATURES)])
+    systems = normal_equations(training_pairs(feats)).join(latest, "partner")
+    fitted = systems.groupBy("partner").applyInPandas(_forecast_partner, OUTPUT_SCHEMA)
     model = F.struct(*[c for c in fitted.columns if c not in ("partner", "step")]).alias("_model")
-    out = recent_means(rows).join(fitted.select("partner", "step", model), ["partner", "step"], "left")
+    out = recent_means(rows, horizon).join(fitted.select("partner", "step", model), ["partner", "step"], "left")
     return out.select("partner", F.coalesce("_model", "_mean").alias("m"), "step").select(
         "partner", "m.model", "step", "m.leads", "m.spend", "m.goals", "m.variance", "m.factors")

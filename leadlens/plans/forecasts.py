@@ -10,11 +10,12 @@ from leadlens.operators.sequence import last_rows
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import with_inputs
 from leadlens.session import materialize
-from leadlens.sources.sinks import scoped, write_version
+from leadlens.sources.sinks import read_current, scoped, write_version
 from leadlens.sources.tables import read_member_forecasts, read_model_weights, read_report_requests
 
 MEMBER_FORECASTS_TABLE = "member_forecasts"
 SEQUENCE_MEMBER_TABLE = "time_series_member"
+ENSEMBLE_WEIGHTS_TABLE = "ensemble_weights"
 
 
 def forecast_mean_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,12 +174,12 @@ def neural_lead_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fitted_members(rows: DataFrame) -> DataFrame:
+def fitted_members(rows: DataFrame, horizon: int | DataFrame = 7) -> DataFrame:
     """Trend, weekday-pattern and sequence-model members fitted from cleaned rows."""
     return (
-        forecast.trend_members(rows)
-        .unionByName(forecast.pattern_members(rows))
-        .unionByName(lead_model.forecast(rows))
+        forecast.trend_members(rows, steps=horizon)
+        .unionByName(forecast.pattern_members(rows, horizon))
+        .unionByName(lead_model.forecast(rows, horizon))
     )
 
 
@@ -207,3 +208,42 @@ def holdout_member_weights(spark: SparkSession, base_dir: str, holdout: int = 7)
     training = rows.join(held_ids, "line_id", "left_anti")
     members = fitted_members(training).filter(F.col("step") <= holdout)
     return forecast.inverse_error_weights(members, held).select("partner", "model", "error", "weight")
+
+
+def current_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ensemble weights in force: those written by the last forecast run, else the given model weights."""
+    given, written = read_model_weights(spark, base_dir), read_current(spark, scoped(base_dir, ENSEMBLE_WEIGHTS_TABLE))
+    if written is None:
+        return given
+    return written.select("partner", "model", "weight").unionByName(
+        given.join(written.select("partner").distinct(), "partner", "left_anti"))
+
+
+def predict_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole forecasting cycle for every forecast request.
+
+    Fits the three ensemble members for the advertisers asked for, as far
+    ahead as asked, writes their forecasts, and blends them with the current
+    weights, rescaled over the members present. Then the members are scored
+    on every advertiser's held-out last rows, and the resulting weights are
+    written for the next run.
+    """
+    rows = cleaned_rows(spark, base_dir)
+    requests = forecast.request_steps(read_report_requests(spark, base_dir))
+    farthest = materialize(requests.groupBy("partner").agg(F.max("horizon").alias("horizon")))
+    asked = rows.join(farthest.select("partner"), "partner", "left_semi")
+    path = write_version(fitted_members(asked, farthest), scoped(base_dir, MEMBER_FORECASTS_TABLE))
+    members = spark.read.parquet(path)
+    weights = forecast.rescaled_weights(members, current_weights(spark, base_dir))
+    blended = forecast.blend(members, weights)
+    leads_of = members.groupBy("partner", "step").agg(
+        *[F.max(F.when(F.col("model") == m, F.col("leads"))).alias(f"{m}_leads") for m in ("trend", "pattern", "time_series")])
+    latest = asked.groupBy("partner").agg(F.max("date").alias("latest"))
+    steps = forecast.intervals(blended).join(blended.select("partner", "step", "factors"), ["partner", "step"]).join(
+        leads_of, ["partner", "step"]).join(latest, "partner")
+    out = materialize(requests.join(steps, "partner").where("step <= horizon").select(
+        "request_id", "step", F.date_add("latest", F.col("step")).alias("date"),
+        *[f"{m}{bound}" for m in forecast.MEASURES for bound in ("", "_lower", "_upper")],
+        "trend_leads", "pattern_leads", "time_series_leads", "factors"))
+    write_version(holdout_member_weights(spark, base_dir), scoped(base_dir, ENSEMBLE_WEIGHTS_TABLE))
+    return out

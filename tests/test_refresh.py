@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from conftest import row_diff
 from leadlens.operators import periods
 from leadlens.plans import refresh, reports, uploads
+from leadlens.session import materialize
 from leadlens.sources.sinks import read_current, scoped
 
 
-def copy_of(spark, sf_dir, target, upload_rows):
-    """The tables of a folder, with other uploads."""
-    for name in ("campaign_export", "report_requests"):
-        spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+def copy_of(spark, sf_dir, target, upload_rows, requests=None):
+    """The tables of a folder, with other uploads and perhaps other requests."""
+    spark.read.parquet(f"{sf_dir}/campaign_export.parquet").write.parquet(f"{target}/campaign_export.parquet")
+    requests = spark.read.parquet(f"{sf_dir}/report_requests.parquet") if requests is None else requests
+    requests.write.parquet(f"{target}/report_requests.parquet")
     upload_rows.write.parquet(f"{target}/upload_files.parquet")
 
 
-def test_reports_include_uploads(spark, sf_dir):
+def test_reports_include_uploads(spark, sf_dir, tmp_path):
+    raw = spark.read.parquet(f"{sf_dir}/upload_files.parquet")
+    loaded = materialize(uploads.accepted_rows(*uploads.uploads.parse_uploads(raw), 0))
+    asked = loaded.select("partner").distinct().limit(4).selectExpr(
+        "monotonically_increasing_id() AS request_id", "partner", "date'2024-03-01' AS start_date", "date'2025-02-01' AS end_date",
+        "7 AS forecast_days", "now() AS requested_at")
+    copy_of(spark, sf_dir, tmp_path, raw, materialize(asked))
+    sf_dir = str(tmp_path)
     got = refresh.refresh_and_report(spark, sf_dir)
-    files, data = uploads.uploads.parse_uploads(spark.read.parquet(f"{sf_dir}/upload_files.parquet"))
-    loaded = uploads.accepted_rows(files, data, 0)
     requests = spark.read.parquet(f"{sf_dir}/report_requests.parquet")
     extra = requests.join(loaded, "partner").where("date BETWEEN start_date AND end_date").groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n"))
