@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import cleaning
 from leadlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_dimensions
-from leadlens.operators.merge import merge_campaign_days
+from leadlens.operators.merge import day_versions, merge_campaign_days
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import WS, coerce_sql, date_sql, measure_sql, text_sql, with_inputs
 from leadlens.sources.sinks import read_current, scoped, write_version
@@ -17,6 +17,7 @@ CAMPAIGN_TABLE = "campaign"
 ATTRIBUTED_TABLE = "attributed"
 QUARANTINE_TABLE = "quarantine"
 CAMPAIGN_DAYS_TABLE = "campaign_days"
+DAY_HISTORY_TABLE = "campaign_day_history"
 
 
 def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,3 +166,24 @@ SELECT line_id, export_file, c.date, c.partner, leads, spend, goals, locations,
 FROM cleaned c JOIN w ON c.partner = w.partner AND c.date = w.date AND c.exported_at = w.ts
 JOIN f ON c.partner = f.partner AND c.date = f.date AND c.export_file = f.f
 """)
+
+
+def campaign_day_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the export's files to the history of daily totals, which keeps every version of a restated day.
+
+    Writes a new version of the history table and returns it as written;
+    loading the same files again, or in another order, changes nothing.
+    """
+    name = scoped(base_dir, DAY_HISTORY_TABLE)
+    path = write_version(day_versions(read_current(spark, name), cleaned_rows(spark, base_dir)), name)
+    return spark.read.parquet(path)
+
+
+CAMPAIGN_DAY_HISTORY_SQL = with_inputs("""
+SELECT partner, date, CAST(row_number() OVER w AS INTEGER) AS version, export_file, valid_from,
+       lead(valid_from) OVER w AS valid_to, row_count, leads, spend, goals
+FROM (SELECT partner, date, export_file, max(exported_at) AS valid_from, count(*) AS row_count,
+             exact_sum(leads) AS leads, exact_sum(spend) AS spend, exact_sum(goals) AS goals
+      FROM cleaned GROUP BY partner, date, export_file) v
+WINDOW w AS (PARTITION BY partner, date ORDER BY valid_from, export_file)
+""")

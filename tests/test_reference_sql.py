@@ -48,6 +48,7 @@ CASES = {
     "validate_campaign_rows": (ingest.validate_campaign_rows, ingest.VALIDATE_CAMPAIGN_ROWS_SQL),
     "ingest_campaign_export": (ingest.ingest_campaign_export, ingest.INGEST_CAMPAIGN_EXPORT_SQL),
     "upsert_campaign_days": (ingest.upsert_campaign_days, ingest.UPSERT_CAMPAIGN_DAYS_SQL),
+    "campaign_day_history": (ingest.campaign_day_history, ingest.CAMPAIGN_DAY_HISTORY_SQL),
     "forecast_mean_band": (forecasts.forecast_mean_band, forecasts.FORECAST_MEAN_BAND_SQL),
     "forecast_recent_average": (forecasts.forecast_recent_average, forecasts.FORECAST_RECENT_AVERAGE_SQL),
     "blend_forecasts": (forecasts.blend_forecasts, forecasts.BLEND_FORECASTS_SQL),
