@@ -55,12 +55,14 @@ def day_items(rows: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     Empty list pieces are dropped from the 'entity' kind; whole lists and ads
     keep '' (a blank list is a combination of its own; blank ads count in totals).
     """
-    exploded = rows.select("partner", "date", *MEASURES, F.explode(_items(kinds)).alias("i")).filter(
+    lists = [column for _, column in LIST_DIMENSIONS] + ["ad"]
+    # The same lists recur all day long: they are summed up before they are taken apart.
+    sets = rows.groupBy("partner", "date", *lists).agg(
+        F.count(F.lit(1)).alias("row_count"), *[p for m in MEASURES for p in sum_parts(m, m)])
+    exploded = sets.select("partner", "date", *SUMS, F.explode(_items(kinds)).alias("i")).filter(
         (F.col("i.kind") != ENTITY) | (F.col("i.item") != "")
     )
-    return exploded.groupBy("partner", "date", "i.kind", "i.dimension", "i.item").agg(
-        F.count(F.lit(1)).alias("row_count"), *[p for m in MEASURES for p in sum_parts(m, m)]
-    )
+    return exploded.groupBy("partner", "date", "i.kind", "i.dimension", "i.item").agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
 def running_items(days: DataFrame) -> DataFrame:
