@@ -199,10 +199,30 @@ def test_near_vectors_share_a_cap_at_any_scale(n, d):
 
 
 def test_packed_counts_never_fall_below_the_counts():
-    counts = np.array([[0, 3, 255], [0, 1, 70_001]])
-    back = shingle_links.unpack_counts([shingle_links.pack_counts(c) for c in counts])
-    assert back[0].tolist() == counts[0].tolist()
-    assert (back[1] >= counts[1]).all() and (back[1] <= counts[1] + 275).all()
+    for counts in (np.array([0, 3, 255]), np.array([0, 1, 70_001])):
+        back = shingle_links.unpack_counts(shingle_links.pack_counts(counts))
+        assert (back >= counts).all() and (back <= counts + counts.max() / 255).all()
+    assert shingle_links.unpack_counts(shingle_links.pack_counts(np.array([0, 3, 255]))).tolist() == [0, 3, 255]
+
+
+def test_count_bounds_keep_every_pair_that_links():
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 62, 9000).astype(np.uint64)
+    sets = []
+    for i in range(120):  # copies of one long text, cut and changed to different degrees, beside unrelated ones
+        fresh = rng.integers(0, 1 << 62, rng.integers(0, 1500) if i % 3 else 8500).astype(np.uint64)
+        sets.append(np.unique(np.concatenate([base[len(fresh):rng.integers(8600, 9001)], fresh])))
+    sizes = np.array([len(s) for s in sets])
+    points = shingle_links.Points([shingle_links.pack_counts(shingle_links.group_counts(s)) for s in sets], sizes, 85)
+    tree = shingle_links.CountTree(points.coarse, sizes)
+    told_apart = 0
+    for i, one in enumerate(sets):
+        kept = set(points.possible(i, tree.partners(points.coarse[i], sizes[i], 85)).tolist())
+        for j, other in enumerate(sets):
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            assert j in kept or 100 * both < 85 * (sizes[i] + sizes[j] - both)
+        told_apart += len(sets) - len(kept)
+    assert told_apart > len(sets) ** 2 / 3
 
 
 def test_linked_sets_match_brute_force():
