@@ -31,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def plain_names(df: DataFrame, *used: str) -> DataFrame:
+    """`df` with its columns renamed c0, c1, ... except those that are used, so that no other name can clash."""
+    return df.toDF(*[c if c in used else f"c{i}" for i, c in enumerate(df.columns)])
+
+
 def folder_key(base_dir: str) -> str:
     """Short stable name for the tables that belong to one input folder."""
     return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.common import read_documents, running_total, stored, word_count
+from leadlens.llm.common import plain_names, read_documents, running_total, stored, word_count
 
 WEIGHTS = (3, 1, 2)
 BUDGET = 1.5
@@ -78,13 +78,14 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     The one document of a source at which the budget ends is rounded to whole
     copies, so texts are never cut.
     """
-    rows = docs.withColumns({"_source": source_name(docs["source"]), "_size": word_count(docs["text"])})
+    plain = plain_names(docs, "doc_id", "source", "text")
+    rows = plain.withColumns({"_source": source_name(plain["source"]), "_size": word_count(plain["text"])})
     targets = stored(source_targets(rows.select("_source", "_size")), "source-targets")
     queued = queue_documents(rows, targets)
     copies = F.round(F.col("taken") / F.greatest(F.col("_size"), F.lit(1))).cast("int")
     repeated = queued.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(PASSES)))).where(F.col("_copy") <= copies)
     turn = F.col("virtual_finish") + (F.col("_copy") - 1) * F.col("source_size") / F.col("weight")
-    return repeated.orderBy(turn, "doc_id").select(*docs.columns)
+    return repeated.orderBy(turn, "doc_id").select(*plain.columns).toDF(*docs.columns)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

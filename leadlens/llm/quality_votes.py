@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.common import SPACE_CHARS, read_documents, stored, words
+from leadlens.llm.common import SPACE_CHARS, plain_names, read_documents, stored, words
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -169,8 +169,10 @@ def keep_good(docs: DataFrame) -> DataFrame:
     The statistics are stored beside the texts first: both the estimate and the
     filter use them, and a filter on computed columns would compute them again.
     """
-    stats = stored(with_stats(docs), "judged-documents")
-    return stats.where(~base_failed() & (good_probability(stats) >= KEEP_AT)).select(*docs.columns)
+    plain = plain_names(docs, "text")
+    stats = stored(with_stats(plain), "judged-documents")
+    kept = stats.where(~base_failed() & (good_probability(stats) >= KEEP_AT))
+    return kept.select(*plain.columns).toDF(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -263,6 +263,21 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {got[i] for i in range(10, 41)} == {10} and {got[i] for i in range(100, 130)} == {100}
 
 
+def test_other_columns_may_have_any_name(docs):
+    names = ["_quality", "weight", "target", "_size", "taken", "kept", "n_shingles"]
+    wide = docs.selectExpr("*", *[f"doc_id AS {name}" for name in names])
+    for stage in (quality_votes.keep_good, mixing.mix_documents, shingle_links.keep_one_per_group, personal_data.mask_personal_data):
+        rows = stage(wide)
+        assert rows.columns == wide.columns and rows.where(" OR ".join(f"NOT {n} <=> doc_id" for n in names)).isEmpty()
+
+
+def test_personal_data_job_counts_every_kind(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = by_id(personal_data.personal_data(spark, str(tmp_path)))
+    assert tuple(got[len(texts)][f"n_{kind}"] for kind in personal_data.KINDS) == (1, 1, 1, 1)
+    assert sum(r["n_email"] + r["n_ip"] + r["n_card"] + r["n_phone"] for r in got.values()) == 4
+
+
 def test_empty_tables(empty):
     assert quality_votes.keep_good(empty).count() == 0
     assert mixing.mix_documents(empty).count() == 0
