@@ -4,7 +4,6 @@ import csv
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadlens.operators.cleaning import MissingColumnsError
 from leadlens.operators.ranking import numbered_labels
