@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import read_documents, stored
-from leadlens.llm.tokenizing import slices, word_encoder
+from leadlens.llm.tokenizing import release_memory, slices, word_encoder
 
 BLOCK_IDS = 1 << 20
 #: A pair becomes a rule when a block holds it at least this often.
@@ -148,8 +148,11 @@ def _write_blocks(path: str, end_id: int):
                     yield flush()
                     block, start = block + 1, start + sum(len(ids) for ids, _ in held)
                     docs, held = [], []
+                    release_memory()
         if docs:
             yield flush()
+        docs, held = [], []
+        release_memory()
     return run
 
 
@@ -183,6 +186,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(lengths, pa.int64()),
                 pa.array([raw[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary()),
             ], ["doc_id", "start", "n_tokens", "ids"])
+            del ids, raw
+            release_memory()
 
 
 def read_token_files(blocks: DataFrame) -> DataFrame:

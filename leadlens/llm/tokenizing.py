@@ -9,6 +9,7 @@ to the library whole.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import json
 import re
@@ -185,6 +186,14 @@ class _LetterWords:
         return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; worker processes live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 @functools.lru_cache(maxsize=2)
 def token_counter(path: str) -> TokenCounter:
     return TokenCounter(path)
