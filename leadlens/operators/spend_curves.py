@@ -15,6 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from leadlens.session import materialize
 
 #: A ramp is added only when its slope of the squared error, for leads scaled to 1 and per day, exceeds this.
 LEAST_GAIN = 1e-12
@@ -61,28 +64,36 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(level) * scale
 
 
+@F.pandas_udf(StructType([StructField(name, ArrayType(DoubleType())) for name in ("fitted_leads", "next_rupee_leads")]))
+def _curves(spends: pd.Series, leads: pd.Series, days: pd.Series) -> pd.DataFrame:
+    """Each group's curve at its day spends, and what the next rupee adds there."""
+    out = []
+    for x, y, weight in zip(spends, leads, days):
+        x = np.asarray(x, float)
+        fitted = fit_curve(x, np.asarray(y, float), np.asarray(weight, float))
+        # Within a straight piece the gain is its slope, so that large spends do not swallow the rupee.
+        slope = np.append(np.diff(fitted) / np.diff(x), 0.0)
+        out.append((fitted, np.where(np.append(np.diff(x) >= 1, True), slope, np.interp(x + 1, x, fitted) - fitted)))
+    return pd.DataFrame(out, columns=["fitted_leads", "next_rupee_leads"])
+
+
+def _fitted_points(days: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group: its distinct day spends in order, with days, mean leads and the curve there."""
+    points = days.groupBy(*keys, "spend").agg(F.count(F.lit(1)).alias("days"), F.avg("leads").alias("mean_leads"))
+    groups = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("spend", "days", "mean_leads"))).alias("p"))
+    curve = _curves(F.col("p.spend"), F.col("p.mean_leads"), F.col("p.days"))
+    return groups.withColumn("curve", curve).select(*keys, F.arrays_zip(
+        F.col("p.spend").alias("spend"), F.col("p.days").alias("days"), F.col("p.mean_leads").alias("mean_leads"),
+        F.col("curve.fitted_leads").alias("fitted_leads"), F.col("curve.next_rupee_leads").alias("next_rupee_leads")).alias("points"))
+
+
 def response_curves(days: DataFrame, keys: Sequence[str] = ("partner",)) -> DataFrame:
     """One row per group and distinct day spend: days, mean_leads, fitted_leads and next_rupee_leads.
 
     `days` has one row per group and calendar day. The curve is straight
     between neighbouring spends and level above the largest one.
     """
-    keys = list(keys)
-    points = days.groupBy(*keys, "spend").agg(F.count(F.lit(1)).alias("days"), F.avg("leads").alias("mean_leads"))
-
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("spend", ignore_index=True)
-        x = group["spend"].to_numpy(float)
-        fitted = fit_curve(x, group["mean_leads"].to_numpy(float), group["days"].to_numpy(float))
-        # The gain within a segment comes from its slope, so that large spends do not swallow the rupee.
-        slope = np.append(np.diff(fitted) / np.diff(x), 0.0)
-        after = np.interp(x + 1, x, fitted) - fitted
-        inside = np.append(np.diff(x) >= 1, True)
-        return group.assign(fitted_leads=fitted, next_rupee_leads=np.where(inside, slope, after))
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema.fields]
-    return points.groupBy(*keys).applyInPandas(
-        fit, ", ".join([*fields, "fitted_leads double", "next_rupee_leads double"]))
+    return _fitted_points(days, list(keys)).select(*keys, F.inline("points"))
 
 
 def _segments(points: Column) -> Column:
@@ -114,12 +125,11 @@ def divide_budget(days: DataFrame, owner: str, parts: Sequence[str]) -> DataFram
     sums, at most one per class of nearly equal gains, meet in one task.
     """
     keys = [owner, *parts]
-    points = F.sort_array(F.collect_list(F.struct("spend", "fitted_leads")))
-    curves = response_curves(days, keys).groupBy(*keys).agg(
-        points.alias("points"), (F.sum(F.col("spend") * F.col("days")) / F.sum("days")).alias("current_spend"))
-    curves = curves.select(
-        *keys, "current_spend", F.col("points")[0]["spend"].alias("lowest"),
-        F.col("points")[0]["fitted_leads"].alias("lowest_leads"), _segments(F.col("points")).alias("segments"))
+    total = lambda value: F.aggregate("points", F.lit(0.0), lambda t, p: t + value(p))
+    curves = materialize(_fitted_points(days, keys).select(
+        *keys, (total(lambda p: p["spend"] * p["days"]) / total(lambda p: p["days"])).alias("current_spend"),
+        F.col("points")[0]["spend"].alias("lowest"), F.col("points")[0]["fitted_leads"].alias("lowest_leads"),
+        _segments(F.col("points")).alias("segments")))
     free = curves.groupBy(owner).agg(F.sum(F.col("current_spend") - F.col("lowest")).alias("free"))
     classes = curves.select(owner, F.explode("segments").alias("s")).groupBy(
         owner, _gain_class(F.col("s.gain")).alias("gain_class")).agg(F.sum("s.length").alias("length"))
