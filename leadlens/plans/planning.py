@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.operators import day_patterns, spend_curves
+from leadlens.operators import day_patterns, resampling, spend_curves
 from leadlens.operators.attribution import attribute_dimensions
 from leadlens.operators.day_totals import day_totals
 from leadlens.operators.reconciliation import compare_sources
@@ -103,3 +103,13 @@ p AS (SELECT a.dimension, a.entity, b.entity AS variant, levenshtein(a.form, b.f
 SELECT dimension, entity, variant, CAST(distance AS INTEGER) AS distance, row_count, variant_row_count
 FROM p WHERE distance * 10 <= longer
 """)
+
+
+def item_rank_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How surely each location, audience and ad is an advertiser's best, or cheaper than its average."""
+    return resampling.rank_confidence(cleaned_rows(spark, base_dir))
+
+
+def score_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each advertiser's strength score with a range that shows how much of it may be chance."""
+    return resampling.score_ranges(cleaned_rows(spark, base_dir))
