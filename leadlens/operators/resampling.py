@@ -149,10 +149,11 @@ def score_days(rows: DataFrame) -> DataFrame:
 def score_ranges(rows: DataFrame) -> DataFrame:
     """Each advertiser's strength score with the range that holds 95% of its resampled scores.
 
-    `defined_share` is the part of the resamples in which the score is defined;
-    without any, the range is null.
+    `defined_share` is the part of the resamples in which the score is defined.
+    An undefined score has no range.
     """
     ranges = score_days(rows).groupBy("partner").applyInPandas(
         _score_range, "partner string, days long, score_low double, score_high double, defined_share double")
+    known = lambda end: F.when(F.col("score").isNotNull(), F.col(end)).alias(end)
     return strength_scores(rows).select("partner", "row_count", "score").join(ranges, "partner").select(
-        "partner", "row_count", "days", "score", "score_low", "score_high", "defined_share")
+        "partner", "row_count", "days", "score", known("score_low"), known("score_high"), "defined_share")

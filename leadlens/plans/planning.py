@@ -10,6 +10,7 @@ from leadlens.operators.attribution import attribute_dimensions
 from leadlens.operators.day_totals import day_totals
 from leadlens.operators.reconciliation import compare_sources
 from leadlens.operators.spellings import similar_spellings
+from leadlens.operators.suggestions import untried_items
 from leadlens.plans.common import cleaned_rows
 from leadlens.plans.reference_sql import WS, with_inputs
 from leadlens.plans.uploads import accepted_rows
@@ -113,3 +114,29 @@ def item_rank_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each advertiser's strength score with a range that shows how much of it may be chance."""
     return resampling.score_ranges(cleaned_rows(spark, base_dir))
+
+
+def suggest_untried_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Locations and audiences that an advertiser has never used but that brought similar advertisers cheap leads."""
+    return untried_items(cleaned_rows(spark, base_dir))
+
+
+SUGGEST_UNTRIED_ITEMS_SQL = with_inputs(f"""
+WITH {_USABLE},
+own AS (SELECT partner, CASE WHEN exact_sum(leads) > 0 THEN exact_sum(spend) / exact_sum(leads) END AS own_cost
+        FROM usable GROUP BY partner),
+i AS (SELECT partner, dimension, lower(entity) AS entity,
+             CASE WHEN exact_sum(leads) > 0 THEN exact_sum(spend) / exact_sum(leads) END AS cost
+      FROM attributed WHERE abs(leads) < 1e30 AND abs(spend) < 1e30 GROUP BY partner, dimension, lower(entity)),
+n AS (SELECT partner, count(*) AS n FROM i GROUP BY partner),
+s AS (SELECT a.partner, b.partner AS other, count(*) AS common
+      FROM i a JOIN i b ON a.dimension = b.dimension AND a.entity = b.entity AND a.partner <> b.partner GROUP BY ALL),
+j AS (SELECT s.partner, s.other, common / (x.n + y.n - common) AS alike
+      FROM s JOIN n x ON x.partner = s.partner JOIN n y ON y.partner = s.other),
+c AS (SELECT j.partner, i.dimension, i.entity, round(sum(alike), 6) AS score, count(*) AS supporters
+      FROM j JOIN i ON i.partner = j.other JOIN own ON own.partner = j.other AND i.cost < 0.99 * own_cost
+      WHERE NOT EXISTS (SELECT 1 FROM i k WHERE k.partner = j.partner AND k.dimension = i.dimension AND k.entity = i.entity)
+      GROUP BY j.partner, i.dimension, i.entity),
+r AS (SELECT *, row_number() OVER (PARTITION BY partner, dimension ORDER BY score DESC, entity) AS rank FROM c)
+SELECT partner, dimension, CAST(rank AS INTEGER) AS rank, entity, score, supporters FROM r WHERE rank <= 10
+""")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for
-from leadlens.operators import spend_curves
+from leadlens.operators import spend_curves, suggestions
 from leadlens.operators.day_patterns import level_shifts, level_starts
 from leadlens.operators.reconciliation import compare_sources
 from leadlens.operators.spellings import similar_spellings
@@ -125,8 +125,10 @@ def test_level_rows(spark):
     (planning.similar_past_weeks, planning.SIMILAR_PAST_WEEKS_SQL),
     (planning.complete_recent_days, planning.COMPLETE_RECENT_DAYS_SQL),
     (planning.match_item_spellings, planning.MATCH_ITEM_SPELLINGS_SQL),
+    (planning.suggest_untried_items, planning.SUGGEST_UNTRIED_ITEMS_SQL),
 ])
-def test_jobs_equal_their_sql(spark, sf_dir, job, sql):
+def test_jobs_equal_their_sql(spark, sf_dir, job, sql, monkeypatch):
+    monkeypatch.setattr(suggestions, "GROUP", 16)  # several groups of advertisers
     got = job(spark, sf_dir)
     want = duck_for(sf_dir).sql(f"SELECT {', '.join(got.columns)} FROM ({sql}) q").fetchall()
     assert want

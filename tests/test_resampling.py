@@ -27,8 +27,8 @@ def test_scores_with_every_day_once_are_the_strength_scores(spark, sf_dir):
 def test_ranges_are_ordered_and_repeat(spark, sf_dir):
     first, second = (sorted(map(tuple, planning.score_confidence(spark, sf_dir).collect()), key=repr) for _ in range(2))
     assert first == second
-    for _, _, _, _, low, high, defined in first:
-        assert (low is None) == (defined == 0) and (low is None or 0 <= low <= high <= 100)
+    for _, _, _, score, low, high, defined in first:
+        assert (low is None) == (score is None or defined == 0) and (low is None or 0 <= low <= high <= 100)
 
 
 def test_ranks_equal_plain_resampling(spark, monkeypatch):
