@@ -49,6 +49,12 @@ def test_effects_match_a_dense_solver(spark, sf_dir, monkeypatch):
             assert (r.row_count, r.lead_rows) == (x[:, j].sum(), (x[:, j] * y).sum())
 
 
+def test_an_advertiser_has_no_more_blocks_than_its_own_lists_fill(spark, monkeypatch):
+    monkeypatch.setattr(item_effects, "BLOCK", 5)
+    sets = spark.createDataFrame([("large",)] * 23 + [("small",)] * 3, "partner string")  # made up
+    assert dict(map(tuple, item_effects.list_blocks(sets).collect())) == {"large": 5, "small": 1}
+
+
 def test_history_does_not_depend_on_the_order_of_files(spark, sf_dir):
     rows = cleaned_rows(spark, sf_dir)
     files = [r[0] for r in rows.select("export_file").distinct().orderBy("export_file").collect()]
