@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token pieces of all rows, placed in training sequences."""
+    """Training sequences: the token ids of all rows in pieces, each with its place in a sequence."""
     return pack_documents(docs)
 
 

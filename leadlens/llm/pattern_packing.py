@@ -178,14 +178,17 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
-    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    """The packed sequences, one row per piece: its token ids and where they lie in which sequence.
+
+    `ids` holds little-endian unsigned 32-bit numbers. A sequence is the ids
+    of its pieces in the order of `offset`, without gaps.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = cut_documents(docs, tokenizer, end_id)
-    # Ids stay in the stored pieces; only their places travel.
-    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(narrow).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return place_pieces(cut_documents(docs, tokenizer, end_id)).select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pack_documents(read_documents(spark, base_dir))
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    return pack_documents(read_documents(spark, base_dir)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

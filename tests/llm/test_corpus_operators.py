@@ -3,7 +3,7 @@
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +152,20 @@ def test_packing_uses_every_piece_once(docs):
     assert max(ends.values()) <= 4096 and len(ends) <= -(-sum(ends.values()) // 4096) + 1
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(docs, texts):
+    rows = pattern_packing.pack_documents(docs).collect()
+    sequences = defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        sequences[r["sequence_id"]] += bytes(r["ids"])
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        ids = np.frombuffer(sequences[r["sequence_id"]], "<u4")[r["offset"]:r["offset"] + r["length"]]
+        found[r["doc_id"]] += ids.tolist()
+    library = Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    for i, text in enumerate(texts):
+        assert found[i + 1] == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_personal_data_spans(docs, texts):
     found = by_id(personal_data.find_spans(docs.select("doc_id", "text")))[len(texts)]["found"]
     strict = [(personal_data.KINDS[s["kind"]], texts[-1][s["start"]:s["end"]]) for s in found if s["pattern"] < 0]
