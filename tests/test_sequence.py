@@ -54,6 +54,16 @@ def test_with_previous_matches_lag(rows, span, hot):
     assert {r.line_id: r.prev_x for r in got.collect()} == want
 
 
+def test_columns_on_columns_share_one_pass(rows):
+    w = Window.partitionBy("g").orderBy("date", "line_id")
+    total = lambda w2: {"sum5": F.sum("x").over(w2.rowsBetween(-4, 0))}
+    before = lambda w2: {"lag2": F.lag("sum5", 2).over(w2)}
+    want = {r.line_id: r.lag2 for r in rows.select("*", total(w)["sum5"].alias("sum5")).select(
+        "line_id", before(w)["lag2"].alias("lag2")).collect()}
+    got = sequence.with_lookback(rows, ["g"], total, then=before, lookback=6, bucket_rows=7, hot_rows=10, split_span=4)
+    assert {r.line_id: r.lag2 for r in got.collect()} == want
+
+
 def test_last_rows(rows):
     got = sequence.last_rows(rows, ["g"], 2).collect()
     assert sorted((r.g, r.position) for r in got) == [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 2),
