@@ -24,17 +24,19 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import clip
 from leadlens.operators.sequence import DEFAULT_ORDER, last_rows, with_lookback
 from leadlens.operators.forecast import with_horizon, with_steps
-from leadlens.operators.timeseries import rolling_features
+from leadlens.operators.timeseries import rolling_columns
 
 FEATURES = ("leads", "spend", "goals", "leads_ma_7", "leads_ma_30", "leads_std_7", "sin_7_1", "cos_7_1")
 TARGETS = ("leads", "spend", "goals")
 HORIZON = 7
+# Rows behind the longest rolling feature.
+LONGEST = 30
 # Ridge penalty on standardized features (relative to the per-pair variance).
 RIDGE = 1e-3
 LARGEST = 1e9
@@ -51,35 +53,31 @@ def _clipped(rows: DataFrame) -> DataFrame:
     return rows.select("partner", *DEFAULT_ORDER, *[clip(t, LARGEST).alias(t) for t in TARGETS])
 
 
-def feature_rows(rows: DataFrame) -> DataFrame:
-    """Per cleaned row: partner, order columns, the targets and the model features."""
-    base = _clipped(rows)
-    feats = rolling_features(base, windows=(7, 30))
+def _feature_columns(w: WindowSpec) -> dict[str, Column]:
+    rolling = rolling_columns(w, 7) | rolling_columns(w, 30)
     angle = F.lit(2 * math.pi / 7) * F.dayofyear("date").cast("double")
-    return feats.select(
-        "partner", *DEFAULT_ORDER, *TARGETS, "leads_ma_7", "leads_ma_30", "leads_std_7",
-        F.sin(angle).alias("sin_7_1"), F.cos(angle).alias("cos_7_1"),
-    )
+    return {f: rolling[f] for f in ("leads_ma_7", "leads_ma_30", "leads_std_7")} | {
+        "sin_7_1": F.sin(angle), "cos_7_1": F.cos(angle)}
 
 
-def training_pairs(features: DataFrame) -> DataFrame:
+def latest_features(rows: DataFrame) -> DataFrame:
+    """(partner, date, features) of each advertiser's last row; its last 30 rows settle them."""
+    recent = last_rows(_clipped(rows), ["partner"], LONGEST).drop("position")
+    own = Window.partitionBy("partner").orderBy(*DEFAULT_ORDER)
+    features = recent.select("*", *[c.alias(n) for n, c in _feature_columns(own).items()])
+    return last_rows(features, ["partner"], 1).select("partner", "date", *FEATURES)
+
+
+def training_pairs(rows: DataFrame) -> DataFrame:
     """(partner, h, x = [1, features of row t], y = targets of row t + h) for every pair."""
 
     def lags(w):
-        return {f"_x{h}_{i}": F.lag(f, h).over(w) for h in range(1, HORIZON + 1) for i, f in enumerate(FEATURES)}
-
-    lagged = with_lookback(features, ["partner"], lags, lookback=HORIZON)
-    pairs = F.array(*[
-        F.struct(
-            F.lit(h).alias("h"),
-            F.array(F.lit(1.0), *[F.col(f"_x{h}_{i}") for i in range(len(FEATURES))]).alias("x"),
-        )
-        for h in range(1, HORIZON + 1)
-    ])
-    out = lagged.select("partner", *TARGETS, F.explode(pairs).alias("p")).select(
-        "partner", F.col("p.h").alias("h"), F.col("p.x").alias("x"), *TARGETS
-    )
-    return out.where(F.col("x")[1].isNotNull())  # null where there is no row h rows earlier
+        return {f"_x{h}": F.lag(F.array(F.lit(1.0), *FEATURES), h).over(w) for h in range(1, HORIZON + 1)}
+
+    lagged = with_lookback(_clipped(rows), ["partner"], _feature_columns, then=lags, lookback=LONGEST - 1 + HORIZON)
+    pairs = F.array(*[F.struct(F.lit(h).alias("h"), F.col(f"_x{h}").alias("x")) for h in range(1, HORIZON + 1)])
+    out = lagged.select("partner", *TARGETS, F.explode(pairs).alias("p")).select("partner", "p.h", "p.x", *TARGETS)
+    return out.where(F.col("x").isNotNull())  # null where there is no row h rows earlier
 
 
 def normal_equations(pairs: DataFrame) -> DataFrame:
@@ -172,10 +170,9 @@ def forecast(rows: DataFrame, horizon: int | DataFrame = HORIZON) -> DataFrame:
 
     `horizon` is the number of steps, or a table (partner, horizon) with each advertiser's own.
     """
-    feats = feature_rows(rows)
-    latest = with_horizon(last_rows(feats, ["partner"], 1), horizon).select(
+    latest = with_horizon(latest_features(rows), horizon).select(
         "partner", F.col("date").alias("last_date"), "horizon", *[F.col(f).alias(f"f_{i}") for i, f in enumerate(FEATURES)])
-    systems = normal_equations(training_pairs(feats)).join(latest, "partner")
+    systems = normal_equations(training_pairs(rows)).join(latest, "partner")
     fitted = systems.groupBy("partner").applyInPandas(_forecast_partner, OUTPUT_SCHEMA)
     model = F.struct(*[c for c in fitted.columns if c not in ("partner", "step")]).alias("_model")
     out = recent_means(rows, horizon).join(fitted.select("partner", "step", model), ["partner", "step"], "left")
