@@ -101,3 +101,15 @@ def test_partner_day_stream_sets_late_lines_aside(spark, sf_dir):
     assert late.count() == n_late
     assert got.agg(F.sum("row_count")).first()[0] + n_late == rows.count()
     assert list(itertools.islice(got.columns, 2)) == ["partner", "date"]
+
+
+def test_partition_folders_are_written_without_sorting_and_settings_return(spark, tmp_path):
+    from leadlens.session import settings, write_parquet
+
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(name)
+    with settings(spark, spark__sql__maxConcurrentOutputFileWriters="9"):
+        assert spark.conf.get(name) == "9"
+    write_parquet(spark.range(20).selectExpr("id", "id % 3 AS part"), str(tmp_path / "t"), ("part",))
+    assert spark.conf.get(name) == earlier
+    assert sorted((r.id, r.part) for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [(i, i % 3) for i in range(20)]
