@@ -23,7 +23,7 @@ from leadlens.functions.numbers import ratio_or_null, stable_sum
 from leadlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_dimensions, entity_rows
 from leadlens.operators.cleaning import CLEAN_COLUMNS, clean_lines
 from leadlens.plans.reference_sql import with_inputs
-from leadlens.session import path_exists, table_path
+from leadlens.session import path_exists, table_path, write_parquet
 from leadlens.sources.sinks import scoped
 from leadlens.sources.tables import EXPORT_COLUMNS
 
@@ -72,14 +72,18 @@ def export_stream(spark: SparkSession, export_path: str, max_files_per_trigger:
     return reader.parquet(stream_source_path(spark, export_path))
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id:012d}"
+
+
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Commit one micro-batch's rows under ``path/batch=<id>`` exactly once (staging + rename)."""
     spark = df.sparkSession
-    final = f"{path}/batch={batch_id:012d}"
+    final = batch_path(path, batch_id)
     if path_exists(spark, final):
         return
     staging = f"{path}/_staging/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(staging)
+    write_parquet(df, staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)
     if not fs.rename(src, dst):
@@ -108,8 +112,8 @@ def run_ingest_stream(spark: SparkSession, export_path: str, root: str, max_file
     campaign, attributed = f"{root}/campaign", f"{root}/attributed"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_lines(batch, keep=())
-        write_batch_once(rows, campaign, batch_id)
+        write_batch_once(clean_lines(batch, keep=()), campaign, batch_id)
+        rows = batch.sparkSession.read.parquet(batch_path(campaign, batch_id))  # cleaned once
         write_batch_once(attribute_dimensions(rows).select(*ATTRIBUTED_COLUMNS), attributed, batch_id)
 
     _run(lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint/ingest")
