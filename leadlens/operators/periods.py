@@ -2,8 +2,7 @@
 
 A report request names an advertiser and an inclusive date range. Rows are
 reduced once to one row per (advertiser, day, item) - targeting items, whole
-lists, ads and the advertiser itself, all from a single scan - and summed up
-day by day. A period's totals are then the running totals at its end less
+lists, ads or the advertiser itself - and summed up day by day. A period's totals are then the running totals at its end less
 those before its start: two lookups per item, however long the period is. All
 sums are exact decimals, so the difference is exact as well.
 """
@@ -11,11 +10,12 @@ sums are exact decimals, so the difference is exact as well.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.numbers import parts_total, ratio_or_null, sum_parts
+from leadlens.functions.numbers import exact_values, parts_total, ratio_or_null, sum_exact
 from leadlens.functions.text import strip_ws
 from leadlens.operators.attribution import LIST_DIMENSIONS
 
@@ -26,43 +26,43 @@ ITEM_KEYS = ("partner", "kind", "dimension", "item")
 SUMS = ("row_count", *(f"{m}{part}" for m in MEASURES for part in ("", "_high", "_low")))
 
 
-def _piece_struct(dimension: str):
-    def make(piece: Column) -> Column:
-        return F.struct(F.lit(ENTITY).alias("kind"), F.lit(dimension).alias("dimension"), strip_ws(piece).alias("item"))
-    return make
+def _summed(items: DataFrame) -> DataFrame:
+    """One row per (partner, date, dimension, item) from rows with an item `i` and exact values."""
+    exact = [c for m in MEASURES for c in sum_exact([F.col(m), F.col(f"{m}_high"), F.col(f"{m}_low")], m)]
+    return items.groupBy("partner", "date", "i.dimension", "i.item").agg(F.sum("row_count").alias("row_count"), *exact)
 
 
-def _items(kinds: Sequence[str]) -> Column:
-    arrays = []
-    if ENTITY in kinds:
-        for dim, col in LIST_DIMENSIONS:
-            arrays.append(F.transform(F.split(F.col(col), ",", -1), _piece_struct(dim)))
-    if COMBINATION in kinds:
-        arrays.append(F.array(*[
-            F.struct(F.lit(COMBINATION).alias("kind"), F.lit(d).alias("dimension"), F.col(c).alias("item"))
-            for d, c in LIST_DIMENSIONS
-        ]))
-    if AD in kinds:
-        arrays.append(F.array(F.struct(F.lit(AD).alias("kind"), F.lit("ad").alias("dimension"), F.col("ad").alias("item"))))
-    if ALL in kinds:
-        arrays.append(F.array(F.struct(F.lit(ALL).alias("kind"), F.lit("all").alias("dimension"), F.lit("").alias("item"))))
-    return F.flatten(F.array(*arrays))
+def _item(dimension: Column | str, item: Column) -> Column:
+    return F.struct((F.lit(dimension) if isinstance(dimension, str) else dimension).alias("dimension"), item.alias("item"))
+
+
+def _kind_items(rows: DataFrame, kind: str) -> DataFrame:
+    if kind == ENTITY:
+        # The same lists recur all day long: they are summed up before they are taken apart.
+        pieces = F.transform(F.split("item", ",", -1), lambda piece: _item(F.col("dimension"), strip_ws(piece)))
+        return _summed(_kind_items(rows, COMBINATION).select("partner", "date", *SUMS, F.explode(pieces).alias("i")).where("i.item != ''"))
+    items = {
+        COMBINATION: [_item(dimension, F.col(column)) for dimension, column in LIST_DIMENSIONS],
+        AD: [_item("ad", F.col("ad"))],
+        ALL: [_item("all", F.lit(""))],
+    }[kind]
+    # Values become decimals once per row, not once per item.
+    exact = rows.select("partner", "date", F.lit(1).cast("long").alias("row_count"),
+                        *[v for m in MEASURES for v in exact_values(m, m)], F.array(*items).alias("_items"))
+    return _summed(exact.select("partner", "date", *SUMS, F.explode("_items").alias("i")))
 
 
 def day_items(rows: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row per (partner, date, kind, dimension, item) with row count and exact sums.
 
     Empty list pieces are dropped from the 'entity' kind; whole lists and ads
-    keep '' (a blank list is a combination of its own; blank ads count in totals).
+    keep '' (a blank list is a combination of its own; blank ads count in
+    totals). Each kind reads and sums only its own columns, so a filter on
+    `kind` leaves out the work of the others.
     """
-    lists = [column for _, column in LIST_DIMENSIONS] + ["ad"]
-    # The same lists recur all day long: they are summed up before they are taken apart.
-    sets = rows.groupBy("partner", "date", *lists).agg(
-        F.count(F.lit(1)).alias("row_count"), *[p for m in MEASURES for p in sum_parts(m, m)])
-    exploded = sets.select("partner", "date", *SUMS, F.explode(_items(kinds)).alias("i")).filter(
-        (F.col("i.kind") != ENTITY) | (F.col("i.item") != "")
-    )
-    return exploded.groupBy("partner", "date", "i.kind", "i.dimension", "i.item").agg(*[F.sum(c).alias(c) for c in SUMS])
+    parts = [_kind_items(rows, kind).select("partner", "date", F.lit(kind).alias("kind"), "dimension", "item", *SUMS)
+             for kind in kinds]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def running_items(days: DataFrame) -> DataFrame:

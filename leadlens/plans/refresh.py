@@ -9,6 +9,7 @@ from leadlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_dimensi
 from leadlens.plans.ingest import ATTRIBUTED_TABLE, CAMPAIGN_TABLE
 from leadlens.plans.reports import report_rows
 from leadlens.plans.uploads import accepted_rows, next_line_id
+from leadlens.session import small_splits
 from leadlens.sources import uploads
 from leadlens.sources.sinks import read_current, scoped, write_version
 from leadlens.sources.tables import read_export, read_report_requests, read_table, read_uploads
@@ -40,7 +41,8 @@ def stored_report(spark: SparkSession, base_dir: str) -> DataFrame:
         raise LookupError(f"no campaign table has been loaded for {base_dir}")
     requests = read_report_requests(spark, base_dir)
     asked = campaign.join(requests.select("partner").distinct(), "partner", "left_semi")
-    return report_rows(periods.running_items(periods.day_items(asked)), requests)
+    with small_splits(spark):
+        return report_rows(periods.running_items(periods.day_items(asked)), requests)
 
 
 def refresh_and_report(spark: SparkSession, base_dir: str) -> DataFrame:

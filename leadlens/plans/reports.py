@@ -19,8 +19,7 @@ PK = periods.PERIOD_KEYS
 
 
 def _period(spark: SparkSession, base_dir: str, kinds) -> DataFrame:
-    running = running_totals(spark, base_dir).where(F.col("kind").isin(*kinds))
-    return periods.period_items(running, read_report_requests(spark, base_dir))
+    return periods.period_items(running_totals(spark, base_dir, kinds), read_report_requests(spark, base_dir))
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,8 +208,7 @@ def partner_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_entity_prefix_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals by day of every location, audience and ad; values from 1e15 up are summed apart."""
-    rows = running_totals(spark, base_dir).where(
-        (F.col("kind") == periods.ENTITY) | ((F.col("kind") == periods.AD) & (F.col("item") != "")))
+    rows = running_totals(spark, base_dir, (periods.ENTITY, periods.AD)).where("item != ''")
     return rows.select(
         "partner", "dimension", F.col("item").alias("entity"), "date", "row_count",
         *[F.col(m).cast("double").alias(m) for m in periods.MEASURES],
@@ -232,8 +230,8 @@ WINDOW w AS (PARTITION BY partner, dimension, entity ORDER BY date)
 
 def compare_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """What changed against the preceding period of equal length, overall and per location, audience and ad."""
-    running = running_totals(spark, base_dir).where(
-        (F.col("kind") != periods.COMBINATION) & ((F.col("kind") != periods.AD) | (F.col("item") != "")))
+    running = running_totals(spark, base_dir, (periods.ENTITY, periods.AD, periods.ALL)).where(
+        (F.col("kind") != periods.AD) | (F.col("item") != ""))
     changes = periods.period_changes(running, _requests(spark, base_dir))
     ranked = ranking.rank_within(changes, ["request_id", "dimension"], [F.abs("leads_change").desc(), F.col("entity")])
     return ranked.select(

@@ -75,3 +75,10 @@ def test_extreme_values_do_not_swallow_later_results(spark):
     items = periods.attach_requests(periods.period_items(running, requests), requests).where("kind = 'all'").collect()
     assert {r.request_id: (r.row_count, r.leads, r.goals) for r in items} == {
         1: (1, 7.5, 0.1), 2: (4, 12.5, 0.4), 3: (2, 3.5e15 + 5, 0.2)}
+
+
+def test_each_kind_of_item_reads_only_its_own_columns(spark):
+    # Made-up rows without ads or audiences.
+    rows = spark.sql("SELECT 'P' partner, DATE'2024-01-01' date, 2D leads, 1D spend, 0D goals, 'ad' ad FROM range(3)")
+    got = periods.running_items(periods.day_items(rows, (periods.AD, periods.ALL))).collect()
+    assert {(r.kind, r.item, r.row_count, float(r.leads)) for r in got} == {("ad", "ad", 3, 6.0), ("all", "", 3, 6.0)}
