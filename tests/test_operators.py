@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -237,3 +238,25 @@ def test_format_values(spark):
     ))
     assert (r.a, r.b, r.c, r.d, r.e, r.n) == ("₹1,234.50", "₹2.67", "+5.8%", "-3.0%", "+0.0%", "1,234")
     assert r.f == f"₹{1e27:,.2f}"
+
+
+@pytest.mark.parametrize("span", [1 << 20, 2])
+def test_mean_steps_reach_over_days_and_pieces(spark, monkeypatch, span):
+    monkeypatch.setattr(timeseries.sequence, "SPLIT_SPAN", span)
+    leads, days = [4, 8, 6, 0, 3, 3, 9], [1, 1, 1, 1, 2, 5, 5]
+    rows = campaign(spark, leads, spend=[1] * 7, goals=[0] * 7, dates=[D(2024, 1, d) for d in days])
+    rows = rows.unionByName(rows.where("line_id = 0").withColumn("partner", F.lit(None).cast("string")))
+    got = {r.partner: r for r in timeseries.mean_steps(rows, ["partner"]).collect()}
+    assert got["P"].leads_step == math.inf and got["P"].spend_step == 0 and got["P"].goals_step is None
+    assert got[None].leads_step is None
+    finite = timeseries.mean_steps(rows.where("leads > 0"), ["partner"]).where("partner = 'P'").first().leads_step
+    kept = [x for x in leads if x]
+    assert finite == pytest.approx(statistics.mean(b / a - 1 for a, b in zip(kept, kept[1:])))
+
+
+def test_entity_changes_shuffle_lines_before_lists_are_taken_apart(spark, sf_dir):
+    from leadlens.plans import entities
+
+    plan = entities.entity_trends(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate")]
+    assert above.index("lag(") < len(above) and "Exchange" not in above[above.rindex("lag("):]
