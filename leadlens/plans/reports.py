@@ -9,7 +9,7 @@ from leadlens.operators import periods, ranking, totals
 from leadlens.functions.numbers import extreme_total
 from leadlens.plans.common import running_totals
 from leadlens.plans.reference_sql import with_inputs
-from leadlens.session import materialize
+from leadlens.session import materialize, small_splits
 from leadlens.sources.tables import read_report_requests
 
 PERIOD_DIMS = ("locations", "primary", "secondary")
@@ -18,8 +18,14 @@ PERIOD_DIMS = ("locations", "primary", "secondary")
 PK = periods.PERIOD_KEYS
 
 
+def _stored_items(running: DataFrame, requests: DataFrame) -> DataFrame:
+    """Totals of all periods, computed at once, so that each task only reads and sums one row group."""
+    with small_splits(running.sparkSession):
+        return materialize(periods.period_items(running, requests))
+
+
 def _period(spark: SparkSession, base_dir: str, kinds) -> DataFrame:
-    return periods.period_items(running_totals(spark, base_dir, kinds), read_report_requests(spark, base_dir))
+    return _stored_items(running_totals(spark, base_dir, kinds), read_report_requests(spark, base_dir))
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +133,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY request_id, dimension ORDER BY c
 
 def period_dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report request: location, audience and ad summaries of the period with the record count."""
-    per_period = _summaries(materialize(_period(spark, base_dir, (periods.COMBINATION, periods.AD, periods.ALL))))
+    per_period = _summaries(_period(spark, base_dir, (periods.COMBINATION, periods.AD, periods.ALL)))
     return periods.attach_requests(per_period, _requests(spark, base_dir))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import row_diff
 from leadlens.operators import periods
 from leadlens.plans import refresh, reports, uploads
-from leadlens.session import materialize
+from leadlens.session import ROW_GROUP, materialize
 from leadlens.sources.sinks import read_current, scoped
 
 
@@ -82,3 +82,16 @@ def test_each_kind_of_item_reads_only_its_own_columns(spark):
     rows = spark.sql("SELECT 'P' partner, DATE'2024-01-01' date, 2D leads, 1D spend, 0D goals, 'ad' ad FROM range(3)")
     got = periods.running_items(periods.day_items(rows, (periods.AD, periods.ALL))).collect()
     assert {(r.kind, r.item, r.row_count, float(r.leads)) for r in got} == {("ad", "ad", 3, 6.0), ("all", "", 3, 6.0)}
+
+
+@pytest.mark.parametrize("report", [reports.period_top_ads])
+def test_period_totals_read_one_row_group_per_task(spark, sf_dir, monkeypatch, report):
+    sizes = []
+
+    def noted(df):
+        sizes.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return materialize(df)
+
+    monkeypatch.setattr(reports, "materialize", noted)
+    report(spark, sf_dir)
+    assert sizes[0] == str(ROW_GROUP)
