@@ -173,7 +173,7 @@ def report_rows(running: DataFrame, requests: DataFrame) -> DataFrame:
     dates' (one missing, or the end before the start), 'unknown partner' or
     'no rows'; only the 'report' row is there unless the status is 'ok'.
     """
-    items = materialize(periods.period_items(running, requests))
+    items = _stored_items(running, requests)
     known = running.where(F.col("kind") == periods.ALL).select(F.col("partner").alias("_p_partner")).distinct()
     none = F.lit(None).cast("string")
     parts = [

@@ -84,7 +84,7 @@ def test_each_kind_of_item_reads_only_its_own_columns(spark):
     assert {(r.kind, r.item, r.row_count, float(r.leads)) for r in got} == {("ad", "ad", 3, 6.0), ("all", "", 3, 6.0)}
 
 
-@pytest.mark.parametrize("report", [reports.period_top_ads])
+@pytest.mark.parametrize("report", [reports.period_top_ads, reports.partner_report])
 def test_period_totals_read_one_row_group_per_task(spark, sf_dir, monkeypatch, report):
     sizes = []
 
