@@ -179,14 +179,15 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = expand(unpack_symbols(at("symbols").as_buffer(), first + len(rules)), rules, first)
             lengths = np.asarray(at("lengths").values, np.int64)
             ends = np.cumsum(lengths)
-            raw = memoryview(ids.astype("<u4").tobytes())
+            # Arrow never lets go of slices of a memoryview, so the ids are handed over as one buffer.
+            places = pa.py_buffer((4 * np.append(0, ends)).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 at("doc_ids").values.cast(pa.int64()),
                 pa.array(ends - lengths + at("shard_start").as_py() + at("before").as_py(), pa.int64()),
                 pa.array(lengths, pa.int64()),
-                pa.array([raw[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary()),
+                pa.Array.from_buffers(pa.binary(), len(lengths), [None, places, pa.py_buffer(ids.astype("<u4"))]),
             ], ["doc_id", "start", "n_tokens", "ids"])
-            del ids, raw
+            del ids
             release_memory()
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -122,6 +123,26 @@ def test_token_files_round_trip(docs, texts):
         start += len(want)
 
 
+def test_reading_token_blocks_keeps_no_memory():
+    ids, lengths = np.arange(200_000, dtype=np.uint32) % 50_000, [50_000, 0, 150_000]
+    rules, expands, seq = grammar_files.compress(ids, 50_000)
+    block = pa.RecordBatch.from_pylist([{
+        "shard": 0, "block": 0, "shard_start": 5, "first_symbol": 50_000, "doc_ids": [1, 2, None], "lengths": lengths,
+        "rules": rules.tobytes(), "expands": expands.tobytes(), "before": 10,
+        "symbols": grammar_files.pack_symbols(seq, 50_000 + len(rules))}], grammar_files._ARROW_BLOCK.append(pa.field("before", pa.int64())))
+    read = lambda: [row for batch in grammar_files._read_blocks([block]) for row in batch.to_pylist()]
+    assert [(r["doc_id"], r["start"], r["n_tokens"]) for r in read()] == [(1, 15, 50_000), (2, 50_015, 0), (None, 50_015, 150_000)]
+    assert b"".join(r["ids"] for r in read()) == ids.tobytes()
+    tracemalloc.start()
+    try:
+        held = tracemalloc.get_traced_memory()[0]
+        for _ in range(5):
+            read()
+        assert tracemalloc.get_traced_memory()[0] - held < ids.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_grammar_decodes_any_range():
     ids = np.tile(np.arange(50, dtype=np.uint32), 200)
     rules, expands, seq = grammar_files.compress(ids, 100)
